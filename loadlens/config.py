@@ -20,6 +20,20 @@ METRICS: tuple[str, ...] = (
     "power_over_55",
 )
 
+# Workbook cell columns of each metric, in metric order (landed sheet layout).
+SHEET_METRIC_COLUMNS: dict[str, str] = {
+    "distancia_total": "distance_total",
+    "tot_16": "distance_over_16",
+    "dis_25": "distance_over_25",
+    "mts_acc_3": "accel_distance",
+    "mts_dcc_3": "decel_distance",
+    "pot_met_20_mts": "power_over_20",
+    "pot_met_55_mts": "power_over_55",
+}
+
+# Workbook headers of the four session columns and their landed cell columns.
+SHEET_KEY_HEADERS: dict[str, str] = {"Fecha": "fecha", "Atleta": "atleta", "Turno": "turno", "MD": "md"}
+
 # Spanish weekday names, Monday first, as printed on session reports.
 WEEKDAYS_ES: tuple[str, ...] = (
     "Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "Domingo",
