@@ -15,8 +15,12 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space at either end of a text.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters, trimmed from both ends of a text.
+WHITE_SPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 _INNER_SPACE = r"(?U)\s+"
 _COMBINING = r"\p{M}+"
 
@@ -40,8 +44,8 @@ def _accent_table() -> tuple[str, str]:
 
 
 def strip_edges(col: Column) -> Column:
-    """Remove Unicode white space at both ends (``trim`` only removes spaces)."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """Remove Unicode white space at both ends (plain ``trim`` only removes spaces)."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def strip_accents(col: Column) -> Column:
@@ -68,12 +72,12 @@ def normalize_shift(col: Column) -> Column:
     without accents.
     """
     cleaned = fold_text(col)
-    return (
-        F.when(col.isNull(), F.lit(""))
-        .when(cleaned.isin(*MORNING_SPELLINGS), F.lit("M"))
-        .when(cleaned.isin(*AFTERNOON_SPELLINGS), F.lit("T"))
-        .otherwise(cleaned)
+    codes = F.create_map(
+        *[x for s in MORNING_SPELLINGS for x in (F.lit(s), F.lit("M"))],
+        *[x for s in AFTERNOON_SPELLINGS for x in (F.lit(s), F.lit("T"))],
     )
+    # The folded text is computed once: a lookup, then itself, then '' for NULL.
+    return F.coalesce(F.try_element_at(codes, cleaned), cleaned, F.lit(""))
 
 
 def shift_priority(shift_norm: Column) -> Column:

@@ -9,6 +9,12 @@ in H: its afternoon rows if any, otherwise its morning rows, otherwise all.
 Every step is keyed by squad or by (squad, athlete), so the whole squad
 list is handled in one plan; the per-squad tables (latest day, session
 metadata) hold one row per squad.
+
+The history may still hold copies of export rows (same row_id, identical
+content). Filters and idempotent aggregates run on it as it is, and copies
+are removed only from the rows each step keeps, so the full history is
+shuffled for de-duplication at most once, with only the columns that step
+needs.
 """
 
 from __future__ import annotations
@@ -22,6 +28,7 @@ from loadlens.config import METRICS, ComparisonParams
 from loadlens.functions.dates import weekday_es
 from loadlens.functions.params import as_of
 from loadlens.functions.text import shift_label, shift_priority
+from loadlens.sources.sessions import unique_rows
 
 
 def analysed_history(
@@ -41,7 +48,7 @@ def analysed_history(
     for other in names[1:]:
         excluded = excluded.unionByName(other)
     # Anti join: a NULL athlete never matches, so it stays.
-    return rows.join(excluded.distinct(), "athlete", "left_anti")
+    return rows.join(excluded, "athlete", "left_anti")
 
 
 def unpivot_metrics(
@@ -66,7 +73,8 @@ def unpivot_metrics(
 
 def current_season(history: DataFrame) -> DataFrame:
     """Greatest season per squad and its row count, in one scan."""
-    per_season = history.groupBy("squad", "season").agg(F.count(F.lit(1)).alias("n_rows"))
+    rows = unique_rows(history, ("row_id", "squad", "season"))
+    per_season = rows.groupBy("squad", "season").agg(F.count(F.lit(1)).alias("n_rows"))
     return per_season.groupBy("squad").agg(
         F.max("season").alias("season"),
         F.max_by("n_rows", "season").alias("n_rows"),
@@ -81,9 +89,10 @@ def latest_days(history: DataFrame) -> DataFrame:
 def latest_day_rows(history: DataFrame) -> DataFrame:
     """History rows on their squad's latest day."""
     days = latest_days(history)
-    return history.join(
+    on_day = history.join(
         days, (history["squad"] == days["squad"]) & (history["session_day"] == days["latest_day"]), "left_semi"
     )
+    return unique_rows(on_day)
 
 
 def latest_session_rows(day_rows: DataFrame) -> DataFrame:
@@ -154,7 +163,8 @@ def baseline_stats(
             F.avg(m).alias(f"{m}__mean"),
             F.stddev_samp(m).alias(f"{m}__std"),
         ]
-    wide = rows.filter(F.col("athlete").isNotNull()).groupBy(*keys).agg(*aggs)
+    named = unique_rows(rows.filter(F.col("athlete").isNotNull()), ("row_id", *keys, *metrics))
+    wide = named.groupBy(*keys).agg(*aggs)
     return unpivot_metrics(wide, keys, {"n": "n", "mean": "mean", "std": "std"}, metrics)
 
 
@@ -173,7 +183,7 @@ def prior_same_shift(history: DataFrame, info: DataFrame, session_roster: DataFr
     before = history.join(s, "squad").filter(
         (F.col("shift_norm") == F.col("_shift")) & (F.col("session_day") < F.col("_day"))
     )
-    return before.join(session_roster, ["squad", "athlete"], "left_semi").drop("_day", "_shift")
+    return unique_rows(before.join(session_roster, ["squad", "athlete"], "left_semi").drop("_day", "_shift"))
 
 
 def recent_shift_stats(

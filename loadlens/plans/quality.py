@@ -17,7 +17,7 @@ from loadlens.config import METRICS
 from loadlens.functions.dates import week_start
 from loadlens.functions.text import fold_text, normalize_shift, strip_edges
 from loadlens.operators import observations, weekly
-from loadlens.sources.sessions import SESSION_COLUMNS, load_sessions
+from loadlens.sources.sessions import SESSION_COLUMNS, dated_rows, unique_rows
 from loadlens.sources.tables import read_table
 
 # Earliest plausible session date and the tolerance after arrival.
@@ -58,7 +58,8 @@ def duplicate_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows per squad and arrival month, how many arrived late, and the longest delay."""
-    sess = load_sessions(read_table(spark, base_dir, "gps_rows"), keep=("received_at",))
+    gps = read_table(spark, base_dir, "gps_rows")
+    sess = unique_rows(dated_rows(gps, keep=("received_at",)), ("row_id", "squad", "session_day", "received_at"))
     midnight = F.col("session_day").cast("timestamp_ntz")
     late = F.col("received_at") > midnight + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
     delay = F.datediff(F.to_date("received_at"), F.col("session_day"))
@@ -71,7 +72,10 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stray_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Session rows dated before 2000 or more than 30 days after their arrival."""
-    sess = load_sessions(read_table(spark, base_dir, "gps_rows"), keep=("received_at",))
+    gps = read_table(spark, base_dir, "gps_rows")
+    sess = unique_rows(
+        dated_rows(gps, keep=("received_at",)), ("row_id", "athlete", "squad", "session_day", "received_at")
+    )
     latest_ok = F.date_add(F.to_date("received_at"), PLAUSIBLE_DAYS_AFTER_ARRIVAL)
     outside = (F.col("session_day") < F.lit(PLAUSIBLE_FROM)) | (F.col("session_day") > latest_ok)
     return sess.filter(outside).select("row_id", "athlete", "squad", "session_day", "received_at")
@@ -94,7 +98,8 @@ def shift_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 def metric_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of usable loads per squad, season and metric, with missing, negative and zero counts."""
     used = observations.configured_metrics(read_table(spark, base_dir, "metric_catalog"), SESSION_COLUMNS)
-    sess = load_sessions(read_table(spark, base_dir, "gps_rows"))
+    cols = ("row_id", "squad", "season", *[m for m, _ in used])
+    sess = unique_rows(dated_rows(read_table(spark, base_dir, "gps_rows")), cols)
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     for m, _ in used:
         aggs += [
@@ -122,7 +127,8 @@ def metric_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def exclusion_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows each listed exclusion name removes exactly, and near spellings it misses."""
     names = read_table(spark, base_dir, "exclusions").select("athlete").distinct()
-    sess = load_sessions(read_table(spark, base_dir, "gps_rows")).filter(F.col("athlete").isNotNull())
+    sess = unique_rows(dated_rows(read_table(spark, base_dir, "gps_rows")), ("row_id", "athlete"))
+    sess = sess.filter(F.col("athlete").isNotNull())
     per_name = sess.groupBy(F.col("athlete").alias("seen")).agg(F.count(F.lit(1)).alias("n"))
     per_name = per_name.withColumn("key", fold_text(F.col("seen")))
     listed = names.withColumn("key", fold_text(F.col("athlete")))
@@ -135,7 +141,8 @@ def exclusion_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_weekly_load_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentiles of athlete weekly loads per squad, metric and season."""
-    sess = load_sessions(read_table(spark, base_dir, "gps_rows")).filter(F.col("athlete").isNotNull())
+    cols = ("row_id", "athlete", "squad", "session_day", *METRICS)
+    sess = unique_rows(dated_rows(read_table(spark, base_dir, "gps_rows")), cols).filter(F.col("athlete").isNotNull())
     wk = weekly.weekly_load(sess, ("athlete",), METRICS)
     squads = sess.select("athlete", week_start(F.col("session_day")).alias("week_start"), "squad").distinct()
     rows = wk.join(squads, ["athlete", "week_start"])
@@ -151,7 +158,8 @@ def approx_weekly_load_quantiles(spark: SparkSession, base_dir: str, accuracy: i
 
 def approx_active_athletes(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Rows and approximate distinct athletes per squad and week."""
-    sess = load_sessions(read_table(spark, base_dir, "gps_rows")).filter(F.col("athlete").isNotNull())
+    cols = ("row_id", "athlete", "squad", "session_day")
+    sess = unique_rows(dated_rows(read_table(spark, base_dir, "gps_rows")), cols).filter(F.col("athlete").isNotNull())
     return sess.groupBy("squad", week_start(F.col("session_day")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct("athlete", rsd).alias("n_athletes"),

@@ -16,7 +16,7 @@ from loadlens.functions.dates import week_start
 from loadlens.functions.params import as_of, ntz_literal
 from loadlens.functions.scores import acute_chronic_ratio, ratio_zone
 from loadlens.operators import observations, risk, weekly
-from loadlens.sources.sessions import SESSION_COLUMNS, load_sessions
+from loadlens.sources.sessions import SESSION_COLUMNS, dated_rows, load_sessions, unique_rows
 from loadlens.sources.tables import read_table
 
 # Default cutoff of the as-of risk report.
@@ -35,19 +35,31 @@ def _catalog_metrics(spark: SparkSession, base_dir: str) -> list[tuple[str, int]
 def select_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per session row and configured metric, NULL values kept."""
     used = _catalog_metrics(spark, base_dir)
-    obs = observations.select_metrics(sessions(spark, base_dir), used)
+    cols = ("row_id", "athlete", "squad", "session_day", "shift_norm", *[m for m, _ in used])
+    obs = observations.select_metrics(session_columns(spark, base_dir, cols), used)
     return obs.select("row_id", "metric", "metric_order", "athlete", "squad", "session_day", "shift_norm", "value")
 
 
 def clean_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observations usable in weekly sums."""
     used = _catalog_metrics(spark, base_dir)
-    obs = observations.select_metrics(sessions(spark, base_dir), used, ids=("row_id", "athlete", "session_day"))
+    cols = ("row_id", "athlete", "session_day", *[m for m, _ in used])
+    obs = observations.select_metrics(session_columns(spark, base_dir, cols), used, ids=("row_id", "athlete", "session_day"))
     return observations.clean_loads(obs).select("row_id", "metric", "athlete", "session_day", "value")
 
 
+def session_columns(spark: SparkSession, base_dir: str, columns) -> DataFrame:
+    """The session table restricted to ``columns`` (plus row_id), copies removed."""
+    return unique_rows(dated_rows(read_table(spark, base_dir, "gps_rows")), columns)
+
+
+# Columns the weekly series read.
+WEEKLY_INPUT = ("row_id", "athlete", "squad", "session_ts", "session_day", *METRICS)
+
+
 def _athlete_weekly(spark: SparkSession, base_dir: str, cutoff=None) -> DataFrame:
-    return weekly.weekly_load(as_of(sessions(spark, base_dir), cutoff), ("athlete",), METRICS)
+    rows = as_of(dated_rows(read_table(spark, base_dir, "gps_rows")), cutoff)
+    return weekly.weekly_load(unique_rows(rows, WEEKLY_INPUT), ("athlete",), METRICS)
 
 
 def weekly_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,7 +125,7 @@ def athlete_drilldown(
 
     Without ``athlete`` the athlete with the most session rows is shown.
     """
-    sess = as_of(sessions(spark, base_dir), params.cutoff)
+    sess = as_of(session_columns(spark, base_dir, WEEKLY_INPUT), params.cutoff)
     if athlete is None:
         chosen = sess.join(_default_athlete(sess), "athlete", "left_semi")
     else:
@@ -132,7 +144,7 @@ def recent_weeks_export(spark: SparkSession, base_dir: str, params: AcrParams =
 def squad_scoped_risk(spark: SparkSession, base_dir: str, params: AcrParams = AcrParams()) -> DataFrame:
     """Risk list with series keyed by squad and athlete."""
     keys = ("squad", "athlete")
-    wk = weekly.weekly_load(as_of(sessions(spark, base_dir), params.cutoff), keys, METRICS)
+    wk = weekly.weekly_load(as_of(session_columns(spark, base_dir, WEEKLY_INPUT), params.cutoff), keys, METRICS)
     latest = weekly.latest_from_weekly(wk, keys, params)
     out = risk.critical_list(latest, partition=("squad", "metric"))
     return out.select("squad", "metric", "athlete", "ratio", "zone", "week_close", F.col("rank").cast("int"))
@@ -153,7 +165,7 @@ def risk_history(spark: SparkSession, base_dir: str, params: AcrParams = AcrPara
 def squad_weekly_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total clean load per squad, metric and week with contributing athletes."""
     obs = observations.select_metrics(
-        sessions(spark, base_dir), METRICS, ids=("row_id", "athlete", "squad", "session_day")
+        session_columns(spark, base_dir, WEEKLY_INPUT), METRICS, ids=("row_id", "athlete", "squad", "session_day")
     )
     clean = observations.clean_loads(obs)
     return clean.groupBy("squad", "metric", week_start(F.col("session_day")).alias("week_start")).agg(
@@ -175,7 +187,7 @@ def squad_acr(spark: SparkSession, base_dir: str, params: AcrParams = AcrParams(
 
 def date_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
     """First and last session day and the row count of the session table."""
-    return sessions(spark, base_dir).agg(
+    return session_columns(spark, base_dir, ("row_id", "session_day")).agg(
         F.min("session_day").alias("first_day"),
         F.max("session_day").alias("last_day"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -184,7 +196,9 @@ def date_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def athlete_roster(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct athlete names with their date range and squads."""
-    sess = sessions(spark, base_dir).filter(F.col("athlete").isNotNull())
+    sess = session_columns(spark, base_dir, ("row_id", "athlete", "squad", "session_day")).filter(
+        F.col("athlete").isNotNull()
+    )
     return sess.groupBy("athlete").agg(
         F.min("session_day").alias("first_day"),
         F.max("session_day").alias("last_day"),
@@ -234,7 +248,7 @@ def _sets_with_spans(param_sets: DataFrame) -> DataFrame:
 
 def _series_per_set(spark: SparkSession, base_dir: str) -> DataFrame:
     sets = _sets_with_spans(read_table(spark, base_dir, "param_sets"))
-    wk = _weekly_per_cutoff(sessions(spark, base_dir), sets.select("cutoff").distinct())
+    wk = _weekly_per_cutoff(session_columns(spark, base_dir, WEEKLY_INPUT), sets.select("cutoff").distinct())
     series = weekly.gather_series(wk, ("cutoff", "athlete"))
     joined = series.join(sets, series["cutoff"].eqNullSafe(sets["cutoff"]), "inner").drop(sets["cutoff"])
     return joined.filter(F.size("weeks") >= F.col("min_weeks"))

@@ -6,7 +6,7 @@ Each job takes a Spark session and the folder holding the landed tables
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import functools
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,24 +16,31 @@ from loadlens.functions.scores import zscore, zscore_class
 from loadlens.functions.text import shift_priority
 from loadlens.operators import comparison as cmp
 from loadlens.operators import latest
-from loadlens.sources.sessions import load_sessions
+from loadlens.sources.sessions import dated_rows, unique_rows
 from loadlens.sources.tables import read_table
 
 
-@dataclass
 class LatestSession:
-    """The pieces of the latest-session analysis, built lazily from one history."""
+    """The pieces of the latest-session analysis, built from one history.
 
-    history: DataFrame
-    params: ComparisonParams
+    The latest session's rows (one day per squad) feed the metadata, the
+    roster and the session means, and through them the prior-row join, so
+    they are computed once and checkpointed to the shared checkpoint folder;
+    every later step reads that small stored table instead of re-deriving
+    it from the export.
+    """
+
+    def __init__(self, history: DataFrame, params: ComparisonParams):
+        self.history = history
+        self.params = params
 
     @property
     def day_rows(self) -> DataFrame:
         return latest.latest_day_rows(self.history)
 
-    @property
+    @functools.cached_property
     def session_rows(self) -> DataFrame:
-        return latest.latest_session_rows(self.day_rows)
+        return latest.latest_session_rows(self.day_rows).checkpoint(eager=True)
 
     @property
     def info(self) -> DataFrame:
@@ -56,8 +63,12 @@ class LatestSession:
 
 
 def history(spark: SparkSession, base_dir: str, params: ComparisonParams = ComparisonParams()) -> DataFrame:
-    """Analysed history: sessions within cutoff and seasons, exclusions removed."""
-    sess = load_sessions(read_table(spark, base_dir, "gps_rows"))
+    """Analysed history: sessions within cutoff and seasons, exclusions removed.
+
+    Copies of export rows are still present; each step removes them from
+    the rows it keeps.
+    """
+    sess = dated_rows(read_table(spark, base_dir, "gps_rows"))
     return latest.analysed_history(sess, read_table(spark, base_dir, "exclusions"), params)
 
 
@@ -165,7 +176,7 @@ def backtest(hist: DataFrame, params: ComparisonParams = ComparisonParams()) ->
     than a rescan of the history. Sums are taken about the athlete's first
     daily mean, which keeps the running variance numerically stable.
     """
-    rows = hist.withColumn("_prio", shift_priority(F.col("shift_norm")))
+    rows = unique_rows(hist).withColumn("_prio", shift_priority(F.col("shift_norm")))
     best = rows.groupBy("squad", "session_day").agg(F.max("_prio").alias("_best"))
     session = rows.join(best, ["squad", "session_day"]).filter(F.col("_prio") == F.col("_best"))
     named = session.filter(F.col("athlete").isNotNull())

@@ -16,7 +16,7 @@ from loadlens.config import DEVICE_REQUIRED, SHEET_KEY_HEADERS, SHEET_METRIC_COL
 from loadlens.functions.numbers import parse_decimal
 from loadlens.functions.text import strip_edges
 from loadlens.sources import workbooks as wb
-from loadlens.sources.sessions import load_sessions
+from loadlens.sources.sessions import dated_rows, unique_rows
 from loadlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -194,7 +194,8 @@ def source_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total distance per athlete, day and shift from the device export and the workbooks."""
     keys = ["athlete", "session_day", "shift_norm"]
     named = F.col("athlete").isNotNull() & (F.col("athlete") != "")
-    device = load_sessions(read_table(spark, base_dir, "gps_rows")).filter(named).groupBy(*keys).agg(
+    gps = read_table(spark, base_dir, "gps_rows")
+    device = unique_rows(dated_rows(gps), (*keys, "distance_total")).filter(named).groupBy(*keys).agg(
         F.sum("distance_total").alias("device_total"), F.count(F.lit(1)).alias("n_device")
     )
     sheet = ingest_workbooks(spark, base_dir).filter(named).groupBy(*keys).agg(

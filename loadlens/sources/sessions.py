@@ -7,6 +7,8 @@ export row, dated to the day, with a normalised shift and a season.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +54,32 @@ def load_sessions(gps_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Rows without a session date are dropped first; rows sharing a row_id
     are identical copies and one is kept.
     """
-    dated = gps_rows.filter(F.col("session_ts").isNotNull())
-    return shape_sessions(dated.dropDuplicates(["row_id"]), keep)
+    return unique_rows(dated_rows(gps_rows, keep))
+
+
+def dated_rows(gps_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Shaped session rows with a date, copies not yet removed.
+
+    Copies share every column, so filters, semi and anti joins and
+    idempotent aggregates (max, min, distinct) give the same answer before
+    and after removing them; jobs remove copies only after such steps, on
+    the rows that are left, instead of shuffling the whole export first.
+    """
+    return shape_sessions(gps_rows.filter(F.col("session_ts").isNotNull()), keep)
+
+
+def unique_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per row_id, keeping ``columns`` (default: all, row_id included).
+
+    Rows sharing a row_id are identical copies, so a hash ``distinct`` over
+    the kept columns removes them. It keeps the shuffle to the columns a job
+    uses and avoids the sort-based aggregation that ``dropDuplicates``
+    needs for text columns.
+    """
+    cols = list(rows.columns if columns is None else columns)
+    if "row_id" not in cols:
+        cols.insert(0, "row_id")
+    return rows.select(*cols).distinct()
 
 
 def write_sessions(sessions: DataFrame, path: str, mode: str = "overwrite") -> None:
