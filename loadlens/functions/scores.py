@@ -100,10 +100,10 @@ def band_high(mean: Column, std: Column) -> Column:
 
 
 def integer_label(col: Column) -> Column:
-    """Number rounded half to even, printed without decimals."""
-    return F.format_string("%.0f", F.rint(col) + F.lit(0.0))
+    """Number rounded half to even, printed without decimals; NULL stays NULL."""
+    return F.when(col.isNotNull(), F.format_string("%.0f", F.rint(col) + F.lit(0.0)))
 
 
 def two_decimals_label(col: Column) -> Column:
-    """Number with exactly two decimals, ties to even on the scaled value."""
-    return F.format_string("%.2f", round_half_even(col, 2))
+    """Number with exactly two decimals, ties to even on the scaled value; NULL stays NULL."""
+    return F.when(col.isNotNull(), F.format_string("%.2f", round_half_even(col, 2)))

@@ -26,3 +26,12 @@ def test_job_matches_oracle(spark, sf001, name):
 @pytest.mark.parametrize("name", ["squad_risk_report", "latest_session_comparison", "ingest_workbooks", "acr_series"])
 def test_job_matches_oracle_sf001(spark, sf01, name):
     check_job(spark, JOBS[name], oracle_queries()[name], sf01)
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_job_matches_oracle_on_odd_rows(spark, name):
+    import os
+
+    from tests.conftest import data_root
+
+    check_job(spark, JOBS[name], oracle_queries()[name], os.path.join(data_root(), "odd"))
