@@ -33,6 +33,16 @@ FRAGMENTS: tuple[tuple[str, str], ...] = (
 )
 
 
+# Jobs whose final result equals another job's: streaming and incremental
+# versions end with exactly the table their batch job computes.
+SAME_RESULT: dict[str, str] = {
+    "streaming_weekly_load": "weekly_load",
+    "streaming_risk_monitor": "latest_week",
+    "incremental_session_store": "load_sessions",
+    "streaming_workbook_ingest": "ingest_workbooks",
+}
+
+
 def _read(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read().strip()
@@ -55,4 +65,6 @@ def oracle_queries() -> dict[str, str]:
         body = _body(_read(name))
         joiner = "\n" if body.upper().startswith("SELECT") else ",\n"
         out[name] = f"WITH {ctes}{joiner}{body}"
+    for name, same in SAME_RESULT.items():
+        out[name] = out[same]
     return out
