@@ -31,6 +31,17 @@ SHEET_METRIC_COLUMNS: dict[str, str] = {
     "pot_met_55_mts": "power_over_55",
 }
 
+# Original workbook headers of the seven metrics and the landed cell column each fills.
+SHEET_METRIC_HEADERS: dict[str, str] = {
+    "Distancia Total": "distancia_total",
+    "Tot +16": "tot_16",
+    "Dis +25": "dis_25",
+    "Mts Acc +3": "mts_acc_3",
+    "Mts Dcc -3": "mts_dcc_3",
+    "Pot Met +20 Mts": "pot_met_20_mts",
+    "Pot Met +55 Mts": "pot_met_55_mts",
+}
+
 # Workbook headers of the four session columns and their landed cell columns.
 SHEET_KEY_HEADERS: dict[str, str] = {"Fecha": "fecha", "Atleta": "atleta", "Turno": "turno", "MD": "md"}
 

@@ -12,7 +12,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.config import DEVICE_REQUIRED, SHEET_KEY_HEADERS, SHEET_METRIC_COLUMNS, WORKBOOK_REQUIRED
+from loadlens.config import (
+    DEVICE_REQUIRED,
+    SHEET_KEY_HEADERS,
+    SHEET_METRIC_COLUMNS,
+    SHEET_METRIC_HEADERS,
+    WORKBOOK_REQUIRED,
+)
 from loadlens.functions.numbers import parse_decimal
 from loadlens.functions.text import strip_edges
 from loadlens.sources import workbooks as wb
@@ -100,9 +106,12 @@ def missing_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _cell_headers(spark: SparkSession, base_dir: str) -> dict[str, str]:
-    """Sheet cell column -> original header, from the metric catalog (a small config table)."""
+    """Sheet cell column -> original header, from the metric catalog (a small config table).
+
+    Columns the catalog does not describe keep their standard header.
+    """
     cat = read_table(spark, base_dir, "metric_catalog").filter(F.col("sheet_column").isNotNull())
-    headers = {cell: header for header, cell in SHEET_KEY_HEADERS.items()}
+    headers = {cell: header for header, cell in {**SHEET_KEY_HEADERS, **SHEET_METRIC_HEADERS}.items()}
     for r in cat.select("sheet_column", "source_header").collect():
         headers[r["sheet_column"]] = r["source_header"]
     return headers

@@ -27,20 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loadlens.config import SHEET_KEY_HEADERS
-
-# Original workbook headers of the seven metrics, in metric order, and the
-# landed cell column each one fills.
-METRIC_HEADERS: dict[str, str] = {
-    "Distancia Total": "distancia_total",
-    "Tot +16": "tot_16",
-    "Dis +25": "dis_25",
-    "Mts Acc +3": "mts_acc_3",
-    "Mts Dcc -3": "mts_dcc_3",
-    "Pot Met +20 Mts": "pot_met_20_mts",
-    "Pot Met +55 Mts": "pot_met_55_mts",
-}
-HEADER_COLUMNS: dict[str, str] = {**SHEET_KEY_HEADERS, **METRIC_HEADERS}
+from loadlens.config import SHEET_KEY_HEADERS, SHEET_METRIC_HEADERS
+
+HEADER_COLUMNS: dict[str, str] = {**SHEET_KEY_HEADERS, **SHEET_METRIC_HEADERS}
 CELL_COLUMNS: tuple[str, ...] = tuple(HEADER_COLUMNS.values())
 
 RECORD_SCHEMA = T.StructType(
