@@ -170,60 +170,52 @@ def comparison_backtest(spark: SparkSession, base_dir: str, params: ComparisonPa
 def backtest(hist: DataFrame, params: ComparisonParams = ComparisonParams()) -> DataFrame:
     """Comparison as of every session day d, using only history up to d.
 
-    The session of day d is chosen with the usual shift priority. The
-    baseline as of d is a running count, sum and sum of squares over the
-    athlete's daily statistics, so each day costs one window step rather
-    than a rescan of the history. Sums are taken about the athlete's first
-    daily mean, which keeps the running variance numerically stable.
+    The history is de-duplicated once and aggregated once per squad,
+    athlete, day and shift priority (count, mean and spread of every
+    metric). The session of day d is the squad's highest priority that day;
+    its groups give the values. The baseline as of d is a running sum over
+    all groups on or before d (a RANGE frame on the day), so each day costs
+    one window step rather than a rescan of the history. Sums are taken
+    about the athlete's first daily mean, which keeps the running variance
+    numerically stable.
     """
-    rows = unique_rows(hist).withColumn("_prio", shift_priority(F.col("shift_norm")))
-    best = rows.groupBy("squad", "session_day").agg(F.max("_prio").alias("_best"))
-    session = rows.join(best, ["squad", "session_day"]).filter(F.col("_prio") == F.col("_best"))
-    named = session.filter(F.col("athlete").isNotNull())
-    means = named.groupBy("squad", "session_day", "athlete").agg(
-        *[F.avg(m).alias(f"{m}__value") for m in METRICS]
-    )
-
-    athletes = rows.filter(F.col("athlete").isNotNull())
-    daily_aggs = []
-    for m in METRICS:
-        daily_aggs += [
-            F.count(m).alias(f"{m}__n"),
-            F.avg(m).alias(f"{m}__avg"),
-            F.var_pop(m).alias(f"{m}__var"),
-        ]
-    daily = athletes.groupBy("squad", "athlete", "session_day").agg(*daily_aggs)
-    by_day = Window.partitionBy("squad", "athlete").orderBy("session_day")
-    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    upto = by_day.rowsBetween(Window.unboundedPreceding, 0)
-    cols = []
+    cols = ("row_id", "squad", "athlete", "session_day", "shift_norm", *METRICS)
+    rows = unique_rows(hist, cols).withColumn("_prio", shift_priority(F.col("shift_norm")))
+    aggs = []
     for m in METRICS:
-        n, avg = F.col(f"{m}__n"), F.col(f"{m}__avg")
-        k = F.coalesce(F.first(avg, ignorenulls=True).over(whole), F.lit(0.0))
-        cols.append(k.alias(f"{m}__k"))
-    daily = daily.select("*", *cols)
-    cum_cols = []
+        aggs += [F.count(m).alias(f"{m}__n"), F.avg(m).alias(f"{m}__avg"), F.var_pop(m).alias(f"{m}__var")]
+    groups = rows.groupBy("squad", "athlete", "session_day", "_prio").agg(*aggs)
+    # NULL athletes take part in choosing the day's shift but get no result.
+    groups = groups.withColumn("_best", F.max("_prio").over(Window.partitionBy("squad", "session_day")))
+    named = groups.filter(F.col("athlete").isNotNull())
+
+    by_athlete = Window.partitionBy("squad", "athlete")
+    ordered = by_athlete.orderBy("session_day", "_prio")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    upto = by_athlete.orderBy("session_day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    shifts = [F.coalesce(F.first(f"{m}__avg", ignorenulls=True).over(whole), F.lit(0.0)).alias(f"{m}__k") for m in METRICS]
+    named = named.select("*", *shifts)
+    cum = []
     for m in METRICS:
         n, avg, var, k = (F.col(f"{m}__{x}") for x in ("n", "avg", "var", "k"))
         dev = F.coalesce(avg - k, F.lit(0.0))
-        shifted_sum = n * dev
-        shifted_sq = F.coalesce(var * n, F.lit(0.0)) + n * dev * dev
-        cum_cols += [
+        cum += [
             F.sum(n).over(upto).alias(f"{m}__cn"),
-            F.sum(shifted_sum).over(upto).alias(f"{m}__cs"),
-            F.sum(shifted_sq).over(upto).alias(f"{m}__cq"),
+            F.sum(n * dev).over(upto).alias(f"{m}__cs"),
+            F.sum(F.coalesce(var * n, F.lit(0.0)) + n * dev * dev).over(upto).alias(f"{m}__cq"),
         ]
-    stats = daily.select("squad", "athlete", "session_day", *[f"{m}__k" for m in METRICS], *cum_cols)
+    stats = named.select("squad", "athlete", "session_day", "_prio", "_best",
+                         *[f"{m}__{x}" for m in METRICS for x in ("avg", "k")], *cum)
+    session_groups = stats.filter(F.col("_prio") == F.col("_best"))
     for m in METRICS:
         n, s, q, k = (F.col(f"{m}__cn"), F.col(f"{m}__cs"), F.col(f"{m}__cq"), F.col(f"{m}__k"))
         mean = F.when(n > 0, k + s / n)
         var = F.when(n > 1, F.greatest((q - s * s / n) / (n - 1), F.lit(0.0)))
-        stats = stats.withColumn(f"{m}__mean", mean).withColumn(f"{m}__std", F.sqrt(var))
-    joined = means.join(stats, ["squad", "athlete", "session_day"], "left")
+        session_groups = session_groups.withColumn(f"{m}__mean", mean).withColumn(f"{m}__std", F.sqrt(var))
     long = latest.unpivot_metrics(
-        joined,
+        session_groups,
         ("squad", "session_day", "athlete"),
-        {"value": "value", "hist_mean": "mean", "hist_std": "std"},
+        {"value": "avg", "hist_mean": "mean", "hist_std": "std"},
         METRICS,
     )
     v, mn, sd = F.col("value"), F.col("hist_mean"), F.col("hist_std")
