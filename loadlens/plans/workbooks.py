@@ -25,9 +25,6 @@ from loadlens.sources import workbooks as wb
 from loadlens.sources.sessions import dated_rows, unique_rows
 from loadlens.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
-
 def _sheet(spark: SparkSession, base_dir: str) -> DataFrame:
     return wb.with_upload_info(read_table(spark, base_dir, "sheet_rows"), read_table(spark, base_dir, "uploads"))
 

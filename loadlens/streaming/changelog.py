@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loadlens.streaming import storage
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
@@ -47,7 +49,7 @@ def batch_writer(path: str, fmt: str = "parquet", partition_by: Sequence[str] =
 def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All batches of a changelog with their ``batch_id`` column."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
-    if not _has_data(path):
+    if not storage.has_batches(spark, path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path)
 
@@ -57,10 +59,3 @@ def current_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     latest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return changes.withColumn("_rn", F.row_number().over(latest)).filter(F.col("_rn") == 1).drop("_rn", "batch_id")
 
-
-def _has_data(path: str) -> bool:
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    if "://" in path:
-        return True
-    return os.path.isdir(path) and any(e.startswith("batch_id=") for e in os.listdir(path))

@@ -28,7 +28,7 @@ from loadlens.config import METRICS, AcrParams, alpha_for_span
 from loadlens.functions.dates import week_start
 from loadlens.operators import observations
 from loadlens.sources.sessions import SESSION_COLUMNS, shape_sessions
-from loadlens.streaming import changelog
+from loadlens.streaming import changelog, storage
 
 # How far arrival times may run out of order within the feed.
 ARRIVAL_DELAY = "1 day"
@@ -222,13 +222,9 @@ def append_batch(spark: SparkSession, rows: DataFrame, store_dir: str) -> None:
     """
     dated = rows.filter(F.col("session_ts").isNotNull()).dropDuplicates(["row_id"])
     shaped = shape_sessions(dated)
-    if os.path.isdir(store_dir) or "://" in store_dir:
-        try:
-            stored = spark.read.parquet(store_dir).select("row_id", "season")
-            shaped = shaped.join(stored, ["row_id", "season"], "left_anti")
-        except Exception as err:  # an empty store has no files to read yet
-            if "UNABLE_TO_INFER_SCHEMA" not in str(err) and "PATH_NOT_FOUND" not in str(err):
-                raise
+    if storage.exists(spark, os.path.join(store_dir, "_SUCCESS")):
+        stored = spark.read.parquet(store_dir).select("row_id", "season")
+        shaped = shaped.join(stored, ["row_id", "season"], "left_anti")
     shaped.select(*SESSION_COLUMNS).write.mode("append").partitionBy("season").parquet(store_dir)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadlens.sources import workbooks as wb
+from loadlens.streaming import storage
 
 CELLS = "cells"
 UPLOADS = "uploads"
@@ -30,13 +31,9 @@ QUARANTINE = "quarantine"
 INGESTED = "ingested"
 
 
-def _store_has_data(path: str) -> bool:
-    return "://" in path or (os.path.isdir(path) and any(e.startswith("batch_id=") for e in os.listdir(path)))
-
-
 def _known_uploads(spark: SparkSession, job_dir: str, uploads_schema: T.StructType) -> DataFrame:
     path = os.path.join(job_dir, UPLOADS)
-    if not _store_has_data(path):
+    if not storage.has_batches(spark, path):
         return spark.createDataFrame([], uploads_schema)
     return spark.read.schema(uploads_schema).parquet(path).dropDuplicates(["upload_id"])
 
@@ -90,7 +87,7 @@ def start_uploads_job(
         part = f"batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(os.path.join(job_dir, UPLOADS, part))
         cells_path = os.path.join(job_dir, CELLS)
-        if not _store_has_data(cells_path):
+        if not storage.has_batches(spark, cells_path):
             return
         arrived = spark.read.parquet(os.path.join(job_dir, UPLOADS, part)).select("upload_id")
         waiting = spark.read.parquet(cells_path).join(arrived, "upload_id", "left_semi")
@@ -107,7 +104,7 @@ def typed_table(spark: SparkSession, job_dir: str) -> DataFrame:
     parts = []
     for name, rank in ((TYPED, 0), (RETYPED, 1)):
         path = os.path.join(job_dir, name)
-        if _store_has_data(path):
+        if storage.has_batches(spark, path):
             parts.append(spark.read.parquet(path).withColumn("_src", F.lit(rank)))
     rows = parts[0]
     for other in parts[1:]:
