@@ -177,13 +177,27 @@ def historical_baseline(history: DataFrame, metrics: Sequence[str] = METRICS) ->
     )
 
 
-def prior_same_shift(history: DataFrame, info: DataFrame, session_roster: DataFrame) -> DataFrame:
-    """Roster athletes' history rows in the session's shift, dated before the session."""
+def roster_sessions(info: DataFrame, session_roster: DataFrame) -> DataFrame:
+    """Roster athletes with their squad's session day and shift code."""
     s = info.select("squad", F.col("session_day").alias("_day"), F.col("shift_norm").alias("_shift"))
-    before = history.join(s, "squad").filter(
+    return session_roster.join(s, "squad")
+
+
+def prior_same_shift(history: DataFrame, info: DataFrame, session_roster: DataFrame, broadcast_roster: bool = False) -> DataFrame:
+    """Roster athletes' history rows in the session's shift, dated before the session.
+
+    The history is joined to the roster on (squad, athlete), which spreads
+    the work over athletes rather than over the few squads; with
+    ``broadcast_roster`` the roster (one row per session athlete) is sent
+    to every task instead of shuffling the history.
+    """
+    roster = roster_sessions(info, session_roster)
+    if broadcast_roster:
+        roster = F.broadcast(roster)
+    before = history.join(roster, ["squad", "athlete"]).filter(
         (F.col("shift_norm") == F.col("_shift")) & (F.col("session_day") < F.col("_day"))
     )
-    return unique_rows(before.join(session_roster, ["squad", "athlete"], "left_semi").drop("_day", "_shift"))
+    return unique_rows(before.drop("_day", "_shift"))
 
 
 def recent_shift_stats(

@@ -62,7 +62,8 @@ def refresh(spark: SparkSession, base_dir: str, out_dir: str, choice: RefreshCho
     session_rows = latest.latest_session_rows(day_rows)
     info = latest.session_info(session_rows)
     roster = latest.roster(session_rows)
-    recent = latest.recent_shift_stats(latest.prior_same_shift(hist, info, roster), roster, METRICS, choice.comparison.recent_rows)
+    prior = latest.prior_same_shift(hist, info, roster)
+    recent = latest.recent_shift_stats(prior, roster, METRICS, choice.comparison.recent_rows)
     result = cmp.compare(latest.session_means(session_rows), latest.historical_baseline(hist), recent, choice.comparison)
     result.write.mode("overwrite").parquet(paths["comparison"])
     return paths

@@ -20,6 +20,10 @@ from loadlens.sources.sessions import dated_rows, unique_rows
 from loadlens.sources.tables import read_table
 
 
+# Latest-session rows up to which the roster is broadcast rather than shuffled.
+BROADCAST_ROWS = 1_000_000
+
+
 class LatestSession:
     """The pieces of the latest-session analysis, built from one history.
 
@@ -30,9 +34,10 @@ class LatestSession:
     it from the export.
     """
 
-    def __init__(self, history: DataFrame, params: ComparisonParams):
+    def __init__(self, history: DataFrame, params: ComparisonParams, broadcast_rows: int = BROADCAST_ROWS):
         self.history = history
         self.params = params
+        self.broadcast_rows = broadcast_rows
 
     @property
     def day_rows(self) -> DataFrame:
@@ -50,8 +55,13 @@ class LatestSession:
     def roster(self) -> DataFrame:
         return latest.roster(self.session_rows)
 
+    @functools.cached_property
+    def roster_is_small(self) -> bool:
+        """Whether the session roster may be broadcast (counted on the stored session rows)."""
+        return self.session_rows.count() <= self.broadcast_rows
+
     def prior(self) -> DataFrame:
-        return latest.prior_same_shift(self.history, self.info, self.roster)
+        return latest.prior_same_shift(self.history, self.info, self.roster, self.roster_is_small)
 
     def recent(self) -> DataFrame:
         return latest.recent_shift_stats(self.prior(), self.roster, METRICS, self.params.recent_rows)
