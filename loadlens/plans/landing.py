@@ -1,9 +1,18 @@
-"""Landing jobs: the clean session table from the device export."""
+"""Landing jobs: write the tables other analyses and reports read.
+
+Each writer computes a job's result and stores it under ``out_path`` as
+parquet, laid out for the reads that follow (partitioned by season or by
+metric, sorted within files by the table's key), so later jobs prune
+partitions and row groups instead of rescanning the export.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadlens.config import AcrParams, ComparisonParams
+from loadlens.plans import risk, session, workbooks
+from loadlens.sources import workbooks as wb
 from loadlens.sources.sessions import load_sessions as _load_sessions
 from loadlens.sources.sessions import write_sessions
 from loadlens.sources.tables import read_table
@@ -17,3 +26,29 @@ def load_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 def land_sessions(spark: SparkSession, base_dir: str, out_path: str) -> None:
     """Write the clean session table to ``out_path`` partitioned by season."""
     write_sessions(load_sessions(spark, base_dir), out_path)
+
+
+def land_acr_series(spark: SparkSession, base_dir: str, out_path: str, params: AcrParams = AcrParams()) -> None:
+    """Write the weekly series partitioned by metric, sorted by athlete and week within files."""
+    series = risk.acr_series(spark, base_dir, params)
+    series.repartition("metric", "athlete").sortWithinPartitions("metric", "athlete", "week_start").write.mode(
+        "overwrite"
+    ).partitionBy("metric").parquet(out_path)
+
+
+def land_comparison(spark: SparkSession, base_dir: str, out_path: str, params: ComparisonParams = ComparisonParams()) -> None:
+    """Write the latest-session comparison partitioned by squad."""
+    session.latest_session_comparison(spark, base_dir, params).write.mode("overwrite").partitionBy("squad").parquet(out_path)
+
+
+def land_workbooks(spark: SparkSession, base_dir: str, typed_path: str, quarantine_path: str) -> None:
+    """Write typed workbook rows (by season) and the quarantine with every raw cell."""
+    rows = wb.with_upload_info(read_table(spark, base_dir, "sheet_rows"), read_table(spark, base_dir, "uploads"))
+    wb.write_ingest(rows, typed_path, quarantine_path)
+
+
+def validate_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Validation findings of every workbook, each also logged as a warning; never fails."""
+    findings = workbooks.upload_validation(spark, base_dir)
+    workbooks.log_findings(findings)
+    return findings

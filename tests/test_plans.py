@@ -17,9 +17,10 @@ for module in (landing, risk, session, workbooks, quality):
     for name in getattr(module, "__dict__"):
         fn = getattr(module, name)
         if callable(fn) and hasattr(fn, "__code__") and not name.startswith("_") and fn.__module__ == module.__name__:
-            if fn.__code__.co_varnames[:2] == ("spark", "base_dir"):
+            required = fn.__code__.co_argcount - len(fn.__defaults__ or ())
+            if fn.__code__.co_varnames[:2] == ("spark", "base_dir") and required == 2:
                 JOBS[name] = fn
-for helper in ("sessions", "session_columns", "history", "backtest", "land_sessions", "log_findings"):
+for helper in ("sessions", "history", "validate_uploads"):
     JOBS.pop(helper, None)
 
 
