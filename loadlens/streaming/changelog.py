@@ -59,3 +59,14 @@ def current_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     latest = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
     return changes.withColumn("_rn", F.row_number().over(latest)).filter(F.col("_rn") == 1).drop("_rn", "batch_id")
 
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], out_path: str) -> DataFrame:
+    """Write the current rows of a changelog to ``out_path`` and return them read back.
+
+    Readers of a long-running job can then read one table instead of
+    listing every micro-batch folder; the changelog itself is left as it
+    is, since the job keeps appending to it.
+    """
+    current_rows(read_changelog(spark, path, schema), keys).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)

@@ -41,3 +41,12 @@ def test_filters_reach_the_scan(spark, sf001):
     scan = session.latest_session_comparison(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<row_id:bigint,session_ts:timestamp_ntz,athlete:string,squad:string" in scan
     assert "notes" not in scan
+
+
+def test_recent_rows_are_limited_before_the_shuffle(spark, sf001):
+    plan = session.recent_shift_stats(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    # A partial group limit sits below (after, in the printed tree) the exchange feeding the window.
+    assert len(limits) >= 2 and any(e < limits[-1] for e in exchanges)
