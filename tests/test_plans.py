@@ -20,7 +20,7 @@ for module in (landing, risk, session, workbooks, quality):
             required = fn.__code__.co_argcount - len(fn.__defaults__ or ())
             if fn.__code__.co_varnames[:2] == ("spark", "base_dir") and required == 2:
                 JOBS[name] = fn
-for helper in ("sessions", "history", "validate_uploads"):
+for helper in ("history", "validate_uploads"):
     JOBS.pop(helper, None)
 
 
