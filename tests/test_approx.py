@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import bisect
 import math
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from loadlens.config import METRICS
@@ -15,9 +17,16 @@ from loadlens.sources.sessions import load_sessions
 from loadlens.sources.tables import read_table
 
 
-def test_weekly_load_quantiles_within_rank_error(spark, sf01):
-    approx = {(r["squad"], r["metric"], r["season"]): r for r in quality.approx_weekly_load_quantiles(spark, sf01).collect()}
-    sess = load_sessions(read_table(spark, sf01, "gps_rows")).filter(F.col("athlete").isNotNull())
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request):
+    from tests.conftest import data_root
+
+    return os.path.join(data_root(), request.param)
+
+
+def test_weekly_load_quantiles_within_rank_error(spark, folder):
+    approx = {(r["squad"], r["metric"], r["season"]): r for r in quality.approx_weekly_load_quantiles(spark, folder).collect()}
+    sess = load_sessions(read_table(spark, folder, "gps_rows")).filter(F.col("athlete").isNotNull())
     wk = weekly.weekly_load(sess, ("athlete",), METRICS)
     squads = sess.select("athlete", week_start(F.col("session_day")).alias("week_start"), "squad").distinct()
     rows = wk.join(squads, ["athlete", "week_start"])
@@ -43,9 +52,9 @@ def test_weekly_load_quantiles_within_rank_error(spark, sf01):
     assert seen == len(approx)
 
 
-def test_active_athletes_within_five_percent(spark, sf01):
-    approx = {(r["squad"], r["week_start"]): r for r in quality.approx_active_athletes(spark, sf01).collect()}
-    sess = load_sessions(read_table(spark, sf01, "gps_rows")).filter(F.col("athlete").isNotNull())
+def test_active_athletes_within_five_percent(spark, folder):
+    approx = {(r["squad"], r["week_start"]): r for r in quality.approx_active_athletes(spark, folder).collect()}
+    sess = load_sessions(read_table(spark, folder, "gps_rows")).filter(F.col("athlete").isNotNull())
     exact = sess.groupBy("squad", week_start(F.col("session_day")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("athlete").alias("n_athletes")
     )
