@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -19,7 +19,7 @@ def ntz_literal(value: dt.datetime | dt.date | str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
-def as_of(sessions, cutoff) -> object:
+def as_of(sessions: DataFrame, cutoff: dt.datetime | dt.date | str | None) -> DataFrame:
     """Rows at or before an optional cutoff (``session_ts <= cutoff``)."""
     if cutoff is None:
         return sessions
