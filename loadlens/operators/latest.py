@@ -51,6 +51,20 @@ def analysed_history(
     return rows.join(excluded, "athlete", "left_anti")
 
 
+def union_seasons(slices: Sequence[DataFrame]) -> DataFrame:
+    """One history from separately stored season tables, keeping every row.
+
+    Columns are matched by name; a column missing from one slice is NULL
+    in its rows.
+    """
+    if not slices:
+        raise ValueError("at least one season table is needed")
+    out = slices[0]
+    for other in slices[1:]:
+        out = out.unionByName(other, allowMissingColumns=True)
+    return out
+
+
 def unpivot_metrics(
     wide: DataFrame,
     keys: Sequence[str],

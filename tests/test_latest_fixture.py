@@ -113,3 +113,16 @@ def test_other_shifts_only_keep_every_row(spark, tmp_path):
     base = write_tables(spark, str(tmp_path), gps_rows=(rows, GPS_SCHEMA), exclusions=([], EXCLUSIONS))
     kept = sorted(r["row_id"] for r in session.latest_session(spark, base).collect())
     assert kept == [1, 2]
+
+
+def test_union_of_season_tables_keeps_every_row(spark, folder):
+    from pyspark.sql import functions as F
+
+    from loadlens.operators import latest
+    from loadlens.sources.sessions import dated_rows
+
+    rows = dated_rows(spark.read.parquet(f"{folder}/gps_rows.parquet"))
+    slices = [rows.filter(F.col("season") == y) for y in (2023, 2024, 2025)]
+    merged = latest.union_seasons([slices[0].drop("drill"), *slices[1:]])
+    assert merged.count() == rows.count()
+    assert merged.filter(F.col("season") == 2023).select("drill").distinct().collect()[0][0] is None
