@@ -33,9 +33,16 @@ def parsed_day(rows: DataFrame) -> Column:
     return parse_sheet_date(F.col("fecha"), F.col("date_system"))
 
 
-def typed_rows(rows: DataFrame) -> DataFrame:
-    """Typed session rows of sheet rows (with upload info) whose date parses."""
+def typed_rows(rows: DataFrame, strict: bool = False) -> DataFrame:
+    """Typed session rows of sheet rows (with upload info) whose date parses.
+
+    With ``strict`` an unreadable date fails the job, naming the row,
+    instead of leaving the row to the quarantine.
+    """
     day = parsed_day(rows)
+    if strict:
+        message = F.concat(F.lit("unreadable session date in sheet row_id "), F.col("row_id").cast("string"))
+        day = F.when(day.isNull(), F.raise_error(message)).otherwise(day)
     staged = rows.withColumn("session_day", day).filter(F.col("session_day").isNotNull())
     return staged.select(
         "row_id",

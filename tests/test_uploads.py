@@ -94,3 +94,16 @@ def test_ingest_and_quarantine_cover_every_row(spark, folder):
     assert typed[40]["distance_total"] == 1.5 and typed[40]["shift_norm"] == ""
     assert typed[90]["squad"] is None and str(typed[90]["session_day"]) == "2025-01-06"
     assert str(typed[20]["session_day"]) == "2025-01-06"
+
+
+def test_strict_typing_fails_on_unreadable_dates(spark, folder):
+    from pyspark.sql import functions as F
+
+    from loadlens.sources import workbooks as wb
+    from loadlens.sources.tables import read_table
+
+    rows = wb.with_upload_info(read_table(spark, folder, "sheet_rows"), read_table(spark, folder, "uploads"))
+    with pytest.raises(Exception, match="unreadable session date in sheet row_id 11"):
+        wb.typed_rows(rows, strict=True).collect()
+    clean = rows.filter(F.col("row_id") != 11)
+    assert wb.typed_rows(clean, strict=True).count() == clean.count()
