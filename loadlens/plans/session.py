@@ -45,7 +45,11 @@ class LatestSession:
 
     @functools.cached_property
     def session_rows(self) -> DataFrame:
-        return latest.latest_session_rows(self.day_rows).checkpoint(eager=True)
+        rows = latest.latest_session_rows(self.day_rows)
+        if _checkpoint_dir(rows.sparkSession):
+            return rows.checkpoint(eager=True)
+        # Without a shared checkpoint folder the small table is recomputed where used.
+        return rows
 
     @property
     def info(self) -> DataFrame:
@@ -72,6 +76,10 @@ class LatestSession:
         return cmp.compare(means, baseline, self.recent(), self.params)
 
 
+def _checkpoint_dir(spark: SparkSession) -> str | None:
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+
+
 def history(spark: SparkSession, base_dir: str, params: ComparisonParams = ComparisonParams()) -> DataFrame:
     """Analysed history: sessions within cutoff and seasons, exclusions removed.
 
