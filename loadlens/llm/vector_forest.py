@@ -58,7 +58,7 @@ def _grow(rows: np.ndarray, least: float, spill: float, draw: np.random.Generato
             at = rows @ way
             middle = float(np.median(at))
             low, high = rows[at <= middle + spill], rows[at >= middle - spill]
-            if max(len(low), len(high)) < 0.9 * len(rows):
+            if len(low) + len(high) < 1.35 * len(rows):
                 return Cut(way, middle, _grow(low, least, spill, draw, names), _grow(high, least, spill, draw, names))
     names.append(len(names))
     return names[-1]
