@@ -8,6 +8,8 @@ fitted by expectation maximisation on a bounded sample of labelled texts.
 
 from __future__ import annotations
 
+import functools
+import hashlib
 import os
 from dataclasses import dataclass
 
@@ -186,6 +188,12 @@ def fit_languages(docs: DataFrame, params: LanguageParams = LanguageParams()) ->
     return LanguageModel(languages, keys, chances, longest)
 
 
+@functools.lru_cache(maxsize=1)
+def _known_words(model: str, languages: int) -> words.Slots:
+    """One cache for all tasks of a worker process that use the model."""
+    return words.Slots(languages, dtype=np.float64)
+
+
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the probability of that language among the model's.
 
@@ -195,9 +203,10 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     docs = docs.drop("lang_pred", "score")
     names = np.array([*model.languages, UNKNOWN], object)
+    name = hashlib.sha256(model.chances.tobytes()).hexdigest()
 
     def rows(batches):
-        cache = words.Slots(len(model.languages), dtype=np.float64)
+        cache = _known_words(name, len(model.languages))
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
             best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))

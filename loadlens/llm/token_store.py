@@ -16,8 +16,10 @@ All numbers are little-endian.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -114,19 +116,39 @@ class ChunkIds(dict):
     """Ids of the runs between ASCII white space, as bytes.
 
     The tokenizer never joins text across white space, so a text's ids are those of its runs in
-    a row. The first ``limit`` different runs are kept.
+    a row. The first ``limit`` different runs are kept. Where the tokenizer lower-cases words and
+    parts them from marks, as shown by a few probes, ASCII words go straight to its model.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    PLAIN = re.compile(rb"([A-Za-z]+)([.,]?)")
+    PROBES = (b"word", b"Word,", b"CAPITALS.", b"x", b"Unhyphenatedly,")
+
+    def __init__(self, path: str, limit: int = 800_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.limit = limit
+        self.marks = {mark: self._whole(mark) for mark in (b".", b",")}
+        self.plain = True
+        self.plain = all(self[run] == self._whole(run) for run in self.PROBES)
+        self.clear()
+
+    def _whole(self, run: bytes) -> bytes:
+        return np.array(self.tokenizer.encode(run.decode(), add_special_tokens=False).ids, self.kind).tobytes()
 
     def __missing__(self, run: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(run.decode(), add_special_tokens=False).ids, self.kind).tobytes()
+        parts = self.PLAIN.fullmatch(run) if self.plain else None
+        if not parts:
+            ids = self._whole(run)
+        elif parts[2]:
+            ids = self[parts[1].lower()] + self.marks[parts[2]]
+        elif run.islower():
+            ids = np.array([t.id for t in self.model.tokenize(run.decode())], self.kind).tobytes()
+        else:
+            ids = self[run.lower()]
         if len(self) < self.limit:
             self[run] = ids
         return ids
@@ -135,13 +157,19 @@ class ChunkIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
+@functools.lru_cache(maxsize=1)
+def _chunk_ids(path: str) -> ChunkIds:
+    """One for all tasks of a worker process, so that later ones find most runs known."""
+    return ChunkIds(path)
+
+
 def _tokenize(tokenizer: str, end_id: int, folder: str):
     """Writes each partition's ids and document index; gives a row for each partition."""
 
     def rows(batches):
-        runs, part = ChunkIds(tokenizer), TaskContext.get().partitionId()
+        runs, part = _chunk_ids(tokenizer), TaskContext.get().partitionId()
         end, docs, counts = np.array([end_id], runs.kind).tobytes(), [], []
-        with staging.create(f"{folder}/{part:06d}.ids") as out:
+        with staging.create(f"{folder}/{part:06d}.ids") as file, pa.CompressedOutputStream(file, "zstd") as out:
             for batch in batches:
                 docs.append(batch.column(0).fill_null(NO_ID).to_numpy(zero_copy_only=False))
                 for text in batch.column(1).cast(pa.binary()):
@@ -157,9 +185,9 @@ def _tokenize(tokenizer: str, end_id: int, folder: str):
 
 
 def _blocks(uri: str, width: int) -> Iterator[np.ndarray]:
-    source = staging.read(uri)
-    for at in range(0, source.size(), BLOCK * width):
-        yield np.frombuffer(source.read_at(BLOCK * width, at), f"<u{width}")
+    with pa.CompressedInputStream(staging.read(uri), "zstd") as source:
+        while ids := source.read(BLOCK * width):
+            yield np.frombuffer(ids, f"<u{width}")
 
 
 def _each(spark: SparkSession, parts: list, work, schema: str) -> DataFrame:
