@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadlens.llm import tiles, words
@@ -254,10 +254,10 @@ def similar_documents(spark: SparkSession, docs: DataFrame, params: JoinParams =
 
     def crowded(column: str) -> DataFrame:
         grams = heads.select(F.explode(column).alias("gram"), "doc_id", "size")
-        return grams.join(grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1"), "gram")
+        return grams.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1")
 
     shared = work.save(crowded("lead"), "shared")
-    involved = shared.select("doc_id").distinct()
+    involved = work.lookup(shared.select("doc_id").distinct(), "involved")
     arrays = work.save(docs.join(involved, "doc_id", "left_semi").mapInArrow(_arrays(params.n), "doc_id long, grams binary"), "arrays")
     bitmaps = heads.select("doc_id", "bitmap")
 

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,6 +45,11 @@ class Workspace:
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def lookup(self, df: DataFrame, name: str, rows: int = 1_000_000) -> DataFrame:
+        """Write a narrow ``df`` for a join with a wide table; it is broadcast if it has ``rows`` rows at most."""
+        saved = self.save(df, name)
+        return F.broadcast(saved) if saved.count() <= rows else saved
+
     def drop(self, name: str) -> None:
         """Delete a table or folder that this run wrote and no longer needs."""
         jvm = self.spark.sparkContext._jvm
