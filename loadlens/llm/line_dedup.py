@@ -9,7 +9,7 @@ themselves, and the earliest line stays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadlens.llm.staging import Workspace
@@ -25,17 +25,20 @@ def _halves(line: Column, words: Column) -> Column:
     """Hashes of a line's first and second half, cut as its own length and as that of a line one word shorter would be."""
     def cut(n: Column) -> list[Column]:
         first = F.floor(n / 2).cast("int")
-        head = F.call_function("substring_index", line, F.lit(" "), first)
-        tail = F.call_function("substring_index", line, F.lit(" "), first - n)
-        return [F.xxhash64(n, F.lit(0), head), F.xxhash64(n, F.lit(1), tail)]
+        return [F.xxhash64(n, F.lit(0), _parts(line, first)), F.xxhash64(n, F.lit(1), _parts(line, first - n))]
 
     return F.array(*cut(words), *cut(words - 1))
 
 
-def _without(words: Column, at: Column) -> Column:
-    """The line without word ``at``, counted from 1; the whole line for 0."""
-    rest = F.concat(F.slice(words, F.lit(1), F.greatest(at - 1, F.lit(0))), F.slice(words, at + 1, F.size(words)))
-    return F.array_join(F.when(at == 0, words).otherwise(rest), " ")
+def _parts(line: Column, count: Column) -> Column:
+    """The first ``count`` words, or the last ones if it is negative."""
+    return F.call_function("substring_index", line, F.lit(" "), count.cast("int"))
+
+
+def _without(line: Column, words: Column, at: Column) -> Column:
+    """The line without word ``at``, counted from 1."""
+    head, tail = _parts(line, at - 1), _parts(line, at - words)
+    return F.when(at == 1, tail).when(at == words, head).otherwise(F.concat(head, F.lit(" "), tail))
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 8) -> DataFrame:
@@ -55,27 +58,24 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 8) -
 
     halves = distinct.where("halves IS NOT NULL").select("key", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    near = work.save(halves.join(shared, "half").select("key").distinct().join(distinct.select("key", "first"), "key"), "near")
+    near = halves.join(shared, "half").select("key").distinct().join(distinct.select("key", "first"), "key")
+    near = work.lookup(near.select("key", "first.*", "first"), "near")
     texts = work.save(
-        _lines(docs).select("key", "doc_id", "line_no", "line")
-        .join(near.select("key", F.col("first.doc_id").alias("doc_id"), F.col("first.line_no").alias("line_no"), "first"), ["key", "doc_id", "line_no"])
-        .dropDuplicates(["key"]).select("key", "first", F.split("line", " ").alias("words")), "texts")
-
-    # side 0: a changed word, which must be the same one in both; 1: the shorter line; 2: the longer without a word.
-    size = F.size("words")
-    changed = F.transform(F.sequence(F.lit(1), size), lambda i: F.struct(F.lit(0).alias("side"), i.alias("at"), F.xxhash64(size, i, _without(F.col("words"), i)).alias("variant")))
-    longer = F.transform(F.sequence(F.lit(1), size), lambda i: F.struct(F.lit(2).alias("side"), i.alias("at"), F.xxhash64(_without(F.col("words"), i)).alias("variant")))
-    whole = F.array(F.struct(F.lit(1).alias("side"), F.lit(0).alias("at"), F.xxhash64(F.array_join("words", " ")).alias("variant")))
-    variants = work.save(texts.select("key", "first", F.explode(F.concat(whole, changed, longer)).alias("v")).select("key", "first", "v.*"), "variants")
-    earliest = variants.groupBy("variant", "side").agg(F.min(F.struct("first", "key", "at")).alias("other"), F.count("*").alias("lines"))
-    partner = F.when(F.col("side") == 0, 0).otherwise(3 - F.col("side"))
-    pairs = (
-        variants.withColumn("side", partner).join(earliest, ["variant", "side"]).where("other.first < first")
-        .select("key", "at", F.col("other.key").alias("other"), F.col("other.at").alias("other_at"))
-    )
+        _lines(docs).join(near, ["key", "doc_id", "line_no"]).dropDuplicates(["key"]).select("key", "first", "line", words.alias("words")), "texts")
+
+    variant = F.transform(F.sequence(F.lit(1), "words"), lambda at: F.struct(at.alias("at"), F.xxhash64(_without(F.col("line"), F.col("words"), at)).alias("variant")))
+    variants = work.save(texts.select("key", "first", "words", F.explode(variant).alias("v")).select("key", "first", "words", "v.*"), "variants")
+    # A changed word: both lines without the word at one place are equal.
+    earliest = F.min(F.struct("first", "key")).over(Window.partitionBy("variant", "words", "at"))
+    changed = variants.withColumn("other", earliest).where("other.first < first").select("key", "at", F.col("other.key").alias("other"), F.lit(True).alias("both"), F.lit(True).alias("later"))
+    # An added word: the longer line without it is the shorter line.
+    whole = texts.select(F.xxhash64("line").alias("variant"), F.col("key").alias("other"), F.col("first").alias("other_first"))
+    added = variants.join(whole, "variant").select("key", "at", "other", F.lit(False).alias("both"), (F.col("other_first") < F.col("first")).alias("later"))
+    sides = [texts.select(F.col("key").alias(key), F.col("line").alias(line), F.col("words").alias(n)) for key, line, n in (("key", "a", "n"), ("other", "b", "m"))]
+    equal = _without(F.col("a"), F.col("n"), F.col("at")) == F.when(F.col("both"), _without(F.col("b"), F.col("m"), F.col("at"))).otherwise(F.col("b"))
     confirmed = (
-        pairs.join(texts.select("key", "words"), "key").join(texts.select(F.col("key").alias("other"), F.col("words").alias("others")), "other")
-        .where(_without(F.col("words"), F.col("at")) == _without(F.col("others"), F.col("other_at"))).select("key").distinct().withColumn("near", F.lit(True))
+        changed.union(added).distinct().join(sides[0], "key").join(sides[1], "other").where(equal)
+        .select(F.when(F.col("later"), F.col("key")).otherwise(F.col("other")).alias("key")).distinct().withColumn("near", F.lit(True))
     )
     gone = distinct.join(confirmed, "key", "left").where("near OR copies > 1").select("key", "first", F.coalesce("near", F.lit(False)).alias("near"))
     return lines.join(gone, "key").where("near OR struct(doc_id, line_no) > first").select("doc_id", "line_no")
