@@ -11,9 +11,7 @@ from loadlens.functions.text import strip_edges
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _ISO_MIDNIGHT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00$"
 _DAY_FIRST = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
-_SERIAL = r"^[0-9]{1,7}(\.0)?$"
-# Largest serial day number that still lands before year 10000.
-_MAX_SERIAL = 2958465
+_SERIAL = r"^[0-9]+(\.0)?$"
 
 
 def week_start(day: Column) -> Column:
@@ -50,5 +48,5 @@ def parse_sheet_date(text: Column, date_system: Column) -> Column:
     return (
         F.when(t.rlike(_ISO_DATE) | t.rlike(_ISO_MIDNIGHT), iso)
         .when(t.rlike(_DAY_FIRST), day_first)
-        .when(t.rlike(_SERIAL) & (serial <= _MAX_SERIAL), F.date_add(base, serial))
+        .when(t.rlike(_SERIAL), F.date_add(base, serial))
     )

@@ -20,10 +20,8 @@ def nan_to_null(col: Column) -> Column:
 def parse_decimal(text: Column) -> Column:
     """Double from a text cell, or NULL when the cell is not a plain decimal."""
     trimmed = strip_edges(text)
-    return F.when(
-        trimmed.rlike(PLAIN_DECIMAL),
-        F.regexp_replace(trimmed, ",", ".").try_cast("double"),
-    )
+    value = F.regexp_replace(trimmed, ",", ".").try_cast("double")
+    return F.when(trimmed.rlike(PLAIN_DECIMAL) & (F.abs(value) < float("inf")), value)
 
 
 def valid_load(value: Column) -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadlens.functions.numbers import round_half_even
 
 HIGH_RISK, LOW_LOAD, NORMAL = "high_risk", "low_load", "normal"
 OVERLOAD, UNDERLOAD, NO_HISTORY = "overload", "underload", "no_history"
@@ -105,5 +104,9 @@ def integer_label(col: Column) -> Column:
 
 
 def two_decimals_label(col: Column) -> Column:
-    """Number with exactly two decimals, ties to even on the scaled value; NULL stays NULL."""
-    return F.when(col.isNotNull(), F.format_string("%.2f", round_half_even(col, 2)))
+    """Number with exactly two decimals, ties to even on the decimal value as printed; NULL stays NULL.
+
+    A negative number keeps its sign when it rounds to zero.
+    """
+    sign = F.when(col < 0, "-").otherwise("")
+    return F.concat(sign, F.bround(F.abs(col).cast("decimal(38,18)"), 2).cast("decimal(38,2)").cast("string"))

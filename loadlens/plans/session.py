@@ -201,7 +201,8 @@ def backtest(hist: DataFrame, params: ComparisonParams = ComparisonParams()) ->
     rows = unique_rows(hist, cols).withColumn("_prio", shift_priority(F.col("shift_norm")))
     aggs = []
     for m in METRICS:
-        aggs += [F.count(m).alias(f"{m}__n"), F.avg(m).alias(f"{m}__avg"), F.var_pop(m).alias(f"{m}__var")]
+        aggs += [F.count(m).alias(f"{m}__n"), F.avg(m).alias(f"{m}__avg"), F.var_pop(m).alias(f"{m}__var"),
+                 F.min(m).alias(f"{m}__min"), F.max(m).alias(f"{m}__max")]
     groups = rows.groupBy("squad", "athlete", "session_day", "_prio").agg(*aggs)
     # NULL athletes take part in choosing the day's shift but get no result.
     groups = groups.withColumn("_best", F.max("_prio").over(Window.partitionBy("squad", "session_day")))
@@ -221,14 +222,18 @@ def backtest(hist: DataFrame, params: ComparisonParams = ComparisonParams()) ->
             F.sum(n).over(upto).alias(f"{m}__cn"),
             F.sum(n * dev).over(upto).alias(f"{m}__cs"),
             F.sum(F.coalesce(var * n, F.lit(0.0)) + n * dev * dev).over(upto).alias(f"{m}__cq"),
+            F.min(f"{m}__min").over(upto).alias(f"{m}__cmin"),
+            F.max(f"{m}__max").over(upto).alias(f"{m}__cmax"),
         ]
     stats = named.select("squad", "athlete", "session_day", "_prio", "_best",
                          *[f"{m}__{x}" for m in METRICS for x in ("avg", "k")], *cum)
     session_groups = stats.filter(F.col("_prio") == F.col("_best"))
     for m in METRICS:
         n, s, q, k = (F.col(f"{m}__cn"), F.col(f"{m}__cs"), F.col(f"{m}__cq"), F.col(f"{m}__k"))
-        mean = F.when(n > 0, k + s / n)
-        var = F.when(n > 1, F.greatest((q - s * s / n) / (n - 1), F.lit(0.0)))
+        # Sums of equal values are rounded, so a history without any spread is told by its extremes.
+        constant = F.col(f"{m}__cmin") == F.col(f"{m}__cmax")
+        mean = F.when(n > 0, F.when(constant, F.col(f"{m}__cmin")).otherwise(k + s / n))
+        var = F.when(n > 1, F.when(constant, 0.0).otherwise(F.greatest((q - s * s / n) / (n - 1), F.lit(0.0))))
         session_groups = session_groups.withColumn(f"{m}__mean", mean).withColumn(f"{m}__std", F.sqrt(var))
     long = latest.unpivot_metrics(
         session_groups,

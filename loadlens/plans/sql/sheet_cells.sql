@@ -5,7 +5,7 @@ SELECT *,
       THEN CAST(try_strptime(substr(t, 1, 10), '%Y-%m-%d') AS DATE)
     WHEN regexp_matches(t, '^[0-9]{2}/[0-9]{2}/[0-9]{4}$')
       THEN CAST(try_strptime(t, '%d/%m/%Y') AS DATE)
-    WHEN regexp_matches(t, '^[0-9]{1,7}(\.0)?$') AND CAST(regexp_extract(t, '^([0-9]+)', 1) AS INTEGER) <= 2958465
+    WHEN regexp_matches(t, '^[0-9]+(\.0)?$')
       THEN CAST((CASE WHEN date_system = '1904' THEN DATE '1904-01-01' ELSE DATE '1899-12-30' END)
                 + CAST(regexp_extract(t, '^([0-9]+)', 1) AS INTEGER) AS DATE)
   END AS day

@@ -49,7 +49,7 @@ def batch_writer(path: str, fmt: str = "parquet", partition_by: Sequence[str] =
 def read_changelog(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All batches of a changelog with their ``batch_id`` column."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())])
-    if not storage.has_batches(spark, path):
+    if not storage.has_folders(spark, path, "batch_id="):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path)
 

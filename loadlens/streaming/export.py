@@ -30,9 +30,6 @@ from loadlens.operators import observations
 from loadlens.sources.sessions import SESSION_COLUMNS, shape_sessions
 from loadlens.streaming import changelog, storage
 
-# How far arrival times may run out of order within the feed.
-ARRIVAL_DELAY = "1 day"
-
 WEEKLY_SCHEMA = T.StructType(
     [
         T.StructField("athlete", T.StringType()),
@@ -77,12 +74,12 @@ def read_feed(spark: SparkSession, landing_dir: str, schema: T.StructType, files
 
 
 def unique_sessions(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Dated session rows of the feed, one per row_id."""
-    dated = feed.filter(F.col("session_ts").isNotNull()).withColumn(
-        "_arrived", F.col("received_at").cast("timestamp")
-    )
-    unique = dated.withWatermark("_arrived", ARRIVAL_DELAY).dropDuplicatesWithinWatermark(["row_id"])
-    return shape_sessions(unique, keep)
+    """Dated session rows of the feed, one per row_id.
+
+    A file may land long after the feed has moved on, so every id seen is kept as state and no row
+    is too late.
+    """
+    return shape_sessions(feed.filter(F.col("session_ts").isNotNull()).dropDuplicates(["row_id"]), keep)
 
 
 def clean_observations(sessions: DataFrame) -> DataFrame:
@@ -222,7 +219,7 @@ def append_batch(spark: SparkSession, rows: DataFrame, store_dir: str) -> None:
     """
     dated = rows.filter(F.col("session_ts").isNotNull()).dropDuplicates(["row_id"])
     shaped = shape_sessions(dated)
-    if storage.exists(spark, os.path.join(store_dir, "_SUCCESS")):
+    if storage.has_folders(spark, store_dir, "season="):
         stored = spark.read.parquet(store_dir).select("row_id", "season")
         shaped = shaped.join(stored, ["row_id", "season"], "left_anti")
     shaped.select(*SESSION_COLUMNS).write.mode("append").partitionBy("season").parquet(store_dir)

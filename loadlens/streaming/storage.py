@@ -16,12 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def has_batches(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds at least one ``batch_id=<n>`` folder."""
+def has_folders(spark: SparkSession, path: str, prefix: str) -> bool:
+    """Whether ``path`` holds at least one entry whose name starts with ``prefix``."""
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return False
-    return any(s.getPath().getName().startswith("batch_id=") for s in fs.listStatus(p))
+    return any(s.getPath().getName().startswith(prefix) for s in fs.listStatus(p))
 
 
 def list_files(spark: SparkSession, path: str, suffix: str) -> list[str]:

@@ -33,7 +33,7 @@ INGESTED = "ingested"
 
 def _known_uploads(spark: SparkSession, job_dir: str, uploads_schema: T.StructType) -> DataFrame:
     path = os.path.join(job_dir, UPLOADS)
-    if not storage.has_batches(spark, path):
+    if not storage.has_folders(spark, path, "batch_id="):
         return spark.createDataFrame([], uploads_schema)
     return spark.read.schema(uploads_schema).parquet(path).dropDuplicates(["upload_id"])
 
@@ -87,7 +87,7 @@ def start_uploads_job(
         part = f"batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(os.path.join(job_dir, UPLOADS, part))
         cells_path = os.path.join(job_dir, CELLS)
-        if not storage.has_batches(spark, cells_path):
+        if not storage.has_folders(spark, cells_path, "batch_id="):
             return
         arrived = spark.read.parquet(os.path.join(job_dir, UPLOADS, part)).select("upload_id")
         waiting = spark.read.parquet(cells_path).join(arrived, "upload_id", "left_semi")
@@ -104,7 +104,7 @@ def typed_table(spark: SparkSession, job_dir: str) -> DataFrame:
     parts = []
     for name, rank in ((TYPED, 0), (RETYPED, 1)):
         path = os.path.join(job_dir, name)
-        if storage.has_batches(spark, path):
+        if storage.has_folders(spark, path, "batch_id="):
             parts.append(spark.read.parquet(path).withColumn("_src", F.lit(rank)))
     rows = parts[0]
     for other in parts[1:]:
