@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.llm import words
+from loadlens.llm.staging import expect_long_texts
 
 U = np.uint64
 #: Runs of ASCII letters and non-ASCII characters.
@@ -149,6 +150,7 @@ def fit_languages(docs: DataFrame, params: LanguageParams = LanguageParams()) ->
 
     Rows are sampled by a hash of ``doc_id``. Words of over 40 bytes are not learned from.
     """
+    expect_long_texts(docs.sparkSession)
     keys, longest = _pieces(params.vocabulary)
     docs = docs.where("text IS NOT NULL AND lang IS NOT NULL")
     share = {r["lang"]: min(1.0, params.sampled_rows / r["count"]) for r in docs.groupBy("lang").count().collect()}
@@ -191,7 +193,7 @@ def fit_languages(docs: DataFrame, params: LanguageParams = LanguageParams()) ->
 @functools.lru_cache(maxsize=1)
 def _known_words(model: str, languages: int) -> words.Slots:
     """One cache for all tasks of a worker process that use the model."""
-    return words.Slots(languages, dtype=np.float64)
+    return words.Slots(languages, bits=19, dtype=np.float64)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -21,7 +21,7 @@ from loadlens.llm.staging import Workspace
 U = np.uint64
 #: Positions left free after each document, so that no match reaches from one into the next.
 GAP = 32
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 1 << 20
 #: Bytes of phrases that are searched for in one pass over the index.
 PASS_BYTES = 16 << 20
 INDEX = "docs binary, bounds binary, terms binary, ends binary, positions binary"

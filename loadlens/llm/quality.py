@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.llm import words
+from loadlens.llm.staging import expect_long_texts
 
 U = np.uint64
 #: Words are runs of lower-case letters and non-ASCII characters, of capitals, of digits, or of symbols.
@@ -144,6 +145,7 @@ def fit_quality(rows: DataFrame, params: QualityParams = QualityParams()) -> Qua
 
     Rows are sampled by a hash of ``doc_id``; a fifth of them sets the temperature only.
     """
+    expect_long_texts(rows.sparkSession)
     rows = rows.where("quality IN (0, 1)").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("quality").cast("int").alias("quality"))
     total = rows.count()
     if not total:

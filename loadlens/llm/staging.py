@@ -29,10 +29,17 @@ def shared_root(spark: SparkSession) -> str:
     return f"file://{tempfile.mkdtemp(prefix='corpus-')}"
 
 
+def expect_long_texts(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let Python workers get at most ``rows`` texts at once, which bounds their memory."""
+    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > rows:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 class Workspace:
     """Tables and files of one run, in a new folder of their own."""
 
     def __init__(self, spark: SparkSession, job: str):
+        expect_long_texts(spark)
         self.spark = spark
         self.path = f"{shared_root(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
 

@@ -123,7 +123,7 @@ class ChunkIds(dict):
     PLAIN = re.compile(rb"([A-Za-z]+)([.,]?)")
     PROBES = (b"word", b"Word,", b"CAPITALS.", b"x", b"Unhyphenatedly,")
 
-    def __init__(self, path: str, limit: int = 800_000):
+    def __init__(self, path: str, limit: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
