@@ -130,6 +130,30 @@ def athlete_drilldown(
     return risk.drilldown(latest)
 
 
+def athlete_weekly_chart_data(
+    spark: SparkSession,
+    base_dir: str,
+    athlete: str | None = None,
+    params: AcrParams = AcrParams(),
+) -> DataFrame:
+    """Every observed week of one athlete's series, with averages, ratio and zone, for the drill-down chart.
+
+    Without ``athlete`` it is the one with the most session rows, the first by name among equals.
+    """
+    sess = as_of(session_columns(spark, base_dir, WEEKLY_INPUT), params.cutoff)
+    if athlete is None:
+        counts = sess.filter(F.col("athlete").isNotNull()).groupBy("athlete").count()
+        most = counts.agg(F.min_by("athlete", F.struct(-F.col("count"), F.col("athlete"))).alias("athlete"))
+        chosen = sess.join(most, "athlete", "left_semi")
+    else:
+        chosen = sess.filter(F.col("athlete") == F.lit(athlete))
+    series = weekly.acr_from_weekly(weekly.weekly_load(chosen, ("athlete",), METRICS), ("athlete",), params)
+    return series.select(
+        "metric", "week_start", "week_close", "load", "acute", "chronic", "ratio",
+        ratio_zone(F.col("ratio"), params.low, params.high).alias("zone"),
+    )
+
+
 def recent_weeks_export(spark: SparkSession, base_dir: str, params: AcrParams = AcrParams()) -> DataFrame:
     """Last twelve observed weeks of every athlete series, rounded, dated day-first."""
     series = weekly.acr_from_weekly(_athlete_weekly(spark, base_dir, params.cutoff), ("athlete",), params)
