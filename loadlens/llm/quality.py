@@ -36,7 +36,7 @@ class QualityParams:
 
     sampled_rows: int = 12_000
     size: int = 32
-    words: int = 60_000
+    words: int = 40_000
     window: int = 2
     hidden: int = 24
     epochs: int = 60
@@ -180,12 +180,12 @@ def fit_quality(rows: DataFrame, params: QualityParams = QualityParams()) -> Qua
                         for k in range(params.size):
                             sums[:, k] += np.bincount(word, index[other, k], len(keys) + 1)
         used = np.flatnonzero(np.abs(sums).sum(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used].tolist(), pa.list_(pa.float64()))], ["at", "context"])
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([row.tobytes() for row in sums[used].astype("<f4")], pa.binary())], ["at", "context"])
 
     vectors = np.zeros_like(index)
-    parts = sample.select("text").coalesce(8).mapInArrow(contexts, "at long, context array<double>")
-    for part in parts.toPandas().itertuples():
-        vectors[part.at] += np.asarray(part.context, np.float32)
+    parts = sample.select("text").coalesce(4).mapInArrow(contexts, "at long, context binary").toPandas()
+    np.add.at(vectors, parts["at"].to_numpy(np.int64), np.frombuffer(b"".join(parts["context"]), "<f4").reshape(-1, params.size))
+    del parts
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
     def pooled(batches):
