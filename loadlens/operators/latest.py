@@ -100,12 +100,16 @@ def latest_days(history: DataFrame) -> DataFrame:
     return history.groupBy("squad").agg(F.max("session_day").alias("latest_day"))
 
 
-def latest_day_rows(history: DataFrame) -> DataFrame:
-    """History rows on their squad's latest day."""
-    days = latest_days(history)
-    on_day = history.join(
-        days, (history["squad"] == days["squad"]) & (history["session_day"] == days["latest_day"]), "left_semi"
-    )
+def latest_day_rows(history: DataFrame, days: DataFrame | None = None, broadcast_days: bool = False) -> DataFrame:
+    """History rows on their squad's latest day.
+
+    ``days`` is the result of :func:`latest_days` if it is stored already. With
+    ``broadcast_days`` it goes to every task, so only rows of the latest day are shuffled.
+    """
+    days = (latest_days(history) if days is None else days).select("squad", F.col("latest_day").alias("session_day"))
+    if broadcast_days:
+        days = F.broadcast(days)
+    on_day = history.join(days, ["squad", "session_day"], "left_semi")
     return unique_rows(on_day)
 
 
@@ -197,8 +201,8 @@ def roster_sessions(info: DataFrame, session_roster: DataFrame) -> DataFrame:
     return session_roster.join(s, "squad")
 
 
-def prior_same_shift(history: DataFrame, info: DataFrame, session_roster: DataFrame, broadcast_roster: bool = False) -> DataFrame:
-    """Roster athletes' history rows in the session's shift, dated before the session.
+def prior_rows(history: DataFrame, info: DataFrame, session_roster: DataFrame, broadcast_roster: bool = False) -> DataFrame:
+    """Roster athletes' history rows in the session's shift, dated before the session, copies included.
 
     The history is joined to the roster on (squad, athlete), which spreads
     the work over athletes rather than over the few squads; with
@@ -211,7 +215,12 @@ def prior_same_shift(history: DataFrame, info: DataFrame, session_roster: DataFr
     before = history.join(roster, ["squad", "athlete"]).filter(
         (F.col("shift_norm") == F.col("_shift")) & (F.col("session_day") < F.col("_day"))
     )
-    return unique_rows(before.drop("_day", "_shift"))
+    return before.drop("_day", "_shift")
+
+
+def prior_same_shift(history: DataFrame, info: DataFrame, session_roster: DataFrame, broadcast_roster: bool = False) -> DataFrame:
+    """:func:`prior_rows` without copies."""
+    return unique_rows(prior_rows(history, info, session_roster, broadcast_roster))
 
 
 def recent_shift_stats(
@@ -223,11 +232,13 @@ def recent_shift_stats(
     """Mean and sample deviation of each roster athlete's ``n_recent`` latest prior rows.
 
     Rows are ordered by session_day then row_id, both descending; a NULL
-    value still takes a slot. Spark limits each group to ``n_recent`` rows
-    before the shuffle, so a hot athlete does not move its whole history.
+    value still takes a slot. ``prior`` may hold copies of rows: they share a
+    rank, so Spark limits each group to its first ``n_recent`` ranks before the
+    shuffle, and copies are removed from what is left.
     """
     order = Window.partitionBy("squad", "athlete").orderBy(F.desc("session_day"), F.desc("row_id"))
-    recent = prior.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") <= n_recent)
+    ranked = prior.select("squad", "athlete", "session_day", "row_id", *metrics).withColumn("_rank", F.dense_rank().over(order))
+    recent = unique_rows(ranked.filter(F.col("_rank") <= n_recent))
     aggs = [F.count(F.lit(1)).alias("n_recent")]
     for m in metrics:
         aggs += [F.avg(m).alias(f"{m}__mean"), F.stddev_samp(m).alias(f"{m}__std")]

@@ -9,8 +9,9 @@ also cuts the lineage, so a lost executor recomputes from the stored tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from loadlens.config import METRICS, AcrParams, ComparisonParams
 from loadlens.functions.params import as_of
 from loadlens.functions.scores import ratio_zone
-from loadlens.operators import comparison as cmp
 from loadlens.operators import latest, risk, weekly
+from loadlens.plans.session import LatestSession
 from loadlens.sources.sessions import load_sessions, write_sessions
 from loadlens.sources.tables import read_table
 from loadlens.streaming.changelog import new_job_dir
@@ -27,6 +28,9 @@ from loadlens.streaming.changelog import new_job_dir
 
 @dataclass(frozen=True)
 class RefreshChoice:
+    """``cutoff`` holds for every product, in place of those of ``acr`` and ``comparison``."""
+
+    cutoff: dt.datetime | None = None
     acr: AcrParams = AcrParams()
     comparison: ComparisonParams = ComparisonParams()
 
@@ -39,10 +43,10 @@ def refresh(spark: SparkSession, base_dir: str, out_dir: str, choice: RefreshCho
     write_sessions(load_sessions(read_table(spark, base_dir, "gps_rows")), paths["sessions"])
     sessions = spark.read.parquet(paths["sessions"])
 
-    acr_rows = as_of(sessions, choice.acr.cutoff)
+    acr_rows = as_of(sessions, choice.cutoff)
     wk = weekly.weekly_load(acr_rows, ("athlete",), METRICS)
     series = weekly.acr_from_weekly(wk, ("athlete",), choice.acr)
-    series.write.mode("overwrite").partitionBy("metric").parquet(paths["weekly"])
+    series.write.partitionBy("metric").parquet(paths["weekly"])
     stored = spark.read.parquet(paths["weekly"])
 
     fields = [c for c in stored.columns if c not in ("athlete", "metric")]
@@ -50,22 +54,17 @@ def refresh(spark: SparkSession, base_dir: str, out_dir: str, choice: RefreshCho
     last = last.select("athlete", "metric", "w.*").withColumn(
         "zone", ratio_zone(F.col("ratio"), choice.acr.low, choice.acr.high)
     )
-    last.write.mode("overwrite").parquet(paths["latest_week"])
+    last.write.parquet(paths["latest_week"])
     latest_week = spark.read.parquet(paths["latest_week"])
-    risk.critical_list(latest_week).write.mode("overwrite").parquet(paths["risk_list"])
+    risk.critical_list(latest_week).write.parquet(paths["risk_list"])
     catalog = read_table(spark, base_dir, "metric_catalog").filter(F.col("default_order").isNotNull())
-    risk.squad_summary(latest_week, catalog, choice.acr).write.mode("overwrite").parquet(paths["summary"])
-    risk.recent_weeks(stored, ("athlete",), 12).write.mode("overwrite").parquet(paths["recent_weeks"])
-
-    hist = latest.analysed_history(sessions, read_table(spark, base_dir, "exclusions"), choice.comparison)
-    day_rows = latest.latest_day_rows(hist)
-    session_rows = latest.latest_session_rows(day_rows)
-    info = latest.session_info(session_rows)
-    roster = latest.roster(session_rows)
-    prior = latest.prior_same_shift(hist, info, roster)
-    recent = latest.recent_shift_stats(prior, roster, METRICS, choice.comparison.recent_rows)
-    result = cmp.compare(latest.session_means(session_rows), latest.historical_baseline(hist), recent, choice.comparison)
-    result.write.mode("overwrite").parquet(paths["comparison"])
+    risk.squad_summary(latest_week, catalog, choice.acr).write.parquet(paths["summary"])
+    risk.recent_weeks(stored, ("athlete",), 12).write.parquet(paths["recent_weeks"])
+
+    compared = replace(choice.comparison, cutoff=choice.cutoff)
+    hist = latest.analysed_history(sessions, read_table(spark, base_dir, "exclusions"), compared)
+    result = LatestSession(hist, compared).comparison()
+    result.write.parquet(paths["comparison"])
     return paths
 
 

@@ -43,31 +43,27 @@ def athlete_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return groups.filter(F.size("spellings") >= 2)
 
 
-def _content_hash(rows: DataFrame, content: list[str]) -> F.Column:
-    """64-bit hash of the content columns, with -0.0 and every NaN normalised as grouping does."""
+def _content_digest(rows: DataFrame, content: list[str]) -> F.Column:
+    """SHA-256 over the content columns; NULLs are marked, and -0.0 and every NaN count as grouping counts them."""
     doubles = {f.name for f in rows.schema.fields if f.dataType.typeName() == "double"}
-    parts = [
-        F.when(F.isnan(c), F.lit(float("nan"))).otherwise(F.col(c) + F.lit(0.0)) if c in doubles else F.col(c)
-        for c in content
-    ]
-    # NULL columns are skipped by the hash; the exact regrouping below separates such collisions.
-    return F.xxhash64(*parts)
+
+    def part(c: str) -> F.Column:
+        text = (F.col(c) + F.lit(0.0) if c in doubles else F.col(c)).cast("string")
+        # The length keeps neighbouring values apart.
+        return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+    return F.sha2(F.concat(*[part(c) for c in content]), 256)
 
 
 def duplicate_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of export rows with identical content (ids, upload and arrival aside).
 
-    Content includes long staff notes, so rows are first grouped by a 64-bit
-    hash of their content, shuffling only the hash and ids; only rows whose
-    hash repeats are then grouped by their full content, which is exact even
-    when two different contents share a hash.
+    Content includes long staff notes, so rows are grouped by a digest of it
+    and only digests and ids are shuffled.
     """
     gps = read_table(spark, base_dir, "gps_rows")
     content = [c for c in gps.columns if c not in ("row_id", "upload_id", "received_at")]
-    hashed = gps.withColumn("_h", _content_hash(gps, content))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi")
-    groups = candidates.groupBy("_h", *content).agg(
+    groups = gps.select(_content_digest(gps, content).alias("digest"), "row_id", "upload_id").groupBy("digest").agg(
         F.min("row_id").alias("first_row_id"),
         F.count_distinct("row_id").alias("n_ids"),
         F.count(F.lit(1)).alias("n_rows"),

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.config import METRICS, AcrParams
+from loadlens.config import METRICS, AcrParams, alpha_for_span
 from loadlens.functions.dates import week_start
 from loadlens.functions.params import as_of
 from loadlens.functions.scores import acute_chronic_ratio, ratio_zone
@@ -169,6 +169,38 @@ def squad_scoped_risk(spark: SparkSession, base_dir: str, params: AcrParams = Ac
     return out.select("squad", "metric", "athlete", "ratio", "zone", "week_close", F.col("rank").cast("int"))
 
 
+def squad_risk_trend(spark: SparkSession, base_dir: str, params: AcrParams = AcrParams()) -> DataFrame:
+    """Per squad, metric and week: athletes with enough history, and the share outside the safe band.
+
+    A NULL ratio counts as inside the band.
+    """
+    keys = ("squad", "athlete")
+    wk = weekly.weekly_load(as_of(session_columns(spark, base_dir, WEEKLY_INPUT), params.cutoff), keys, METRICS)
+    judged = weekly.acr_from_weekly(wk, keys, params).filter(F.col("week_no") >= params.min_weeks)
+    counts = judged.groupBy("squad", "metric", "week_start").agg(
+        F.count(F.lit(1)).alias("n_athletes"),
+        F.count_if(F.col("ratio") > params.high).alias("n_high"),
+        F.count_if(F.col("ratio") < params.low).alias("n_low"),
+    )
+    return counts.withColumn("share_outside", (F.col("n_high") + F.col("n_low")) / F.col("n_athletes"))
+
+
+def next_week_load_range(spark: SparkSession, base_dir: str, params: AcrParams = AcrParams()) -> DataFrame:
+    """The loads of one more week that put each athlete's ratio exactly on either limit of the safe band."""
+    last = weekly.latest_from_weekly(_athlete_weekly(spark, base_dir, params.cutoff), ("athlete",), params)
+    a, c = alpha_for_span(params.acute_span), alpha_for_span(params.chronic_span)
+
+    def load_at(ratio: float):
+        # (1 - a) acute + a x = ratio ((1 - c) chronic + c x), solved for x
+        x = (ratio * (1 - c) * F.col("chronic") - (1 - a) * F.col("acute")) / F.lit(a - ratio * c)
+        return F.when(F.col("chronic") > 0, x)
+
+    return last.select(
+        "athlete", "metric", "week_start", "load", "chronic",
+        load_at(params.low).alias("min_load"), load_at(params.high).alias("max_load"),
+    )
+
+
 def zone_transitions(spark: SparkSession, base_dir: str, params: AcrParams = AcrParams()) -> DataFrame:
     """Weeks per zone and zone changes of every athlete series."""
     series = weekly.acr_from_weekly(_athlete_weekly(spark, base_dir, params.cutoff), ("athlete",), params)

@@ -7,6 +7,7 @@ Each job takes a Spark session and the folder holding the landed tables
 from __future__ import annotations
 
 import functools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,14 +35,22 @@ class LatestSession:
     it from the export.
     """
 
-    def __init__(self, history: DataFrame, params: ComparisonParams, broadcast_rows: int = BROADCAST_ROWS):
+    def __init__(
+        self, history: DataFrame, params: ComparisonParams, broadcast_rows: int = BROADCAST_ROWS, metrics: Sequence[str] = METRICS
+    ):
         self.history = history
         self.params = params
         self.broadcast_rows = broadcast_rows
+        self.metrics = metrics
 
     @property
     def day_rows(self) -> DataFrame:
-        return latest.latest_day_rows(self.history)
+        days = latest.latest_days(self.history)
+        if not _checkpoint_dir(days.sparkSession):
+            return latest.latest_day_rows(self.history, days)
+        # One row per squad: stored, then sent to every task if it is small.
+        days = days.checkpoint(eager=True)
+        return latest.latest_day_rows(self.history, days, days.count() <= self.broadcast_rows)
 
     @functools.cached_property
     def session_rows(self) -> DataFrame:
@@ -68,11 +77,13 @@ class LatestSession:
         return latest.prior_same_shift(self.history, self.info, self.roster, self.roster_is_small)
 
     def recent(self) -> DataFrame:
-        return latest.recent_shift_stats(self.prior(), self.roster, METRICS, self.params.recent_rows)
+        prior = latest.prior_rows(self.history, self.info, self.roster, self.roster_is_small)
+        return latest.recent_shift_stats(prior, self.roster, self.metrics, self.params.recent_rows)
 
     def comparison(self) -> DataFrame:
-        means = latest.session_means(self.session_rows)
-        baseline = latest.historical_baseline(self.history)
+        means = latest.session_means(self.session_rows, self.metrics)
+        roster = F.broadcast(self.roster) if self.roster_is_small else self.roster
+        baseline = latest.historical_baseline(self.history.join(roster, ["squad", "athlete"], "left_semi"), self.metrics)
         return cmp.compare(means, baseline, self.recent(), self.params)
 
 
@@ -91,7 +102,8 @@ def history(spark: SparkSession, base_dir: str, params: ComparisonParams = Compa
 
 
 def _latest(spark: SparkSession, base_dir: str, params: ComparisonParams) -> LatestSession:
-    return LatestSession(history(spark, base_dir, params), params)
+    recorded = read_table(spark, base_dir, "gps_rows").columns
+    return LatestSession(history(spark, base_dir, params), params, metrics=[m for m in METRICS if m in recorded])
 
 
 def current_season(spark: SparkSession, base_dir: str, params: ComparisonParams = ComparisonParams()) -> DataFrame:
@@ -160,6 +172,19 @@ def latest_session_comparison(
     return _latest(spark, base_dir, params).comparison()
 
 
+def exclusion_effect(spark: SparkSession, base_dir: str, params: ComparisonParams = ComparisonParams()) -> DataFrame:
+    """z-score and class of every comparison row with the exclusion list and without it."""
+    sess = dated_rows(read_table(spark, base_dir, "gps_rows"))
+    everyone = LatestSession(latest.analysed_history(sess, None, params), params).comparison()
+    listed = latest_session_comparison(spark, base_dir, params)
+    version = lambda rows, name: rows.select(*cmp.KEY, F.col("z").alias(f"z_{name}"), F.col("z_class").alias(f"class_{name}"))
+    both = version(listed, "with").join(version(everyone, "without"), list(cmp.KEY), "full")
+    return both.select(
+        *cmp.KEY, "z_with", "z_without", "class_with", "class_without",
+        (~F.col("class_with").eqNullSafe(F.col("class_without"))).alias("changed"),
+    )
+
+
 def deviation_severity(spark: SparkSession, base_dir: str, params: ComparisonParams = ComparisonParams()) -> DataFrame:
     """Severity score of every comparison row."""
     return latest_session_comparison(spark, base_dir, params).select(*cmp.KEY, "z_class", "severity")

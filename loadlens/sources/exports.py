@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Names are written exactly: Spark's CSV writer trims surrounding spaces by default.
@@ -20,22 +20,26 @@ def write_risk_csv(critical: DataFrame, out_dir: str, metrics: Sequence[str]) ->
 
     Every listed metric gets a file, with only the header when no athlete
     is critical. Returns metric -> folder holding that metric's file.
+    ``out_dir`` is a new folder.
     """
     rows = critical.select(
         "metric", "rank", "athlete", "ratio", F.col("zone").alias("status"), F.col("color").alias("colour")
     )
-    paths = {}
-    for metric in metrics:
-        path = os.path.join(out_dir, f"metric={metric}")
-        one = rows.filter(F.col("metric") == metric).orderBy("rank").select(*RISK_CSV_COLUMNS)
-        one.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-        paths[metric] = path
+    paths = {metric: os.path.join(out_dir, f"metric={metric}") for metric in metrics}
+    filled = {r["metric"] for r in rows.select("metric").distinct().collect()}
+    listed = rows.filter(F.col("metric").isin(*metrics)).repartition("metric").sortWithinPartitions("metric", "rank")
+    listed.select("metric", *RISK_CSV_COLUMNS).write.options(**CSV_OPTIONS).partitionBy("metric").csv(out_dir)
+    for metric in set(metrics) - filled:
+        rows.select(*RISK_CSV_COLUMNS).limit(0).coalesce(1).write.options(**CSV_OPTIONS).csv(paths[metric])
     return paths
 
 
-def file_safe(name_col):
-    """Athlete name usable in a file name: spaces become underscores."""
-    return F.regexp_replace(name_col, " ", "_")
+def file_names(athletes: DataFrame) -> DataFrame:
+    """``athlete, athlete_file`` for every athlete: spaces become underscores, and names that then agree are numbered."""
+    names = athletes.select("athlete").distinct().withColumn("_file", F.regexp_replace("athlete", " ", "_"))
+    number = F.row_number().over(Window.partitionBy("_file").orderBy("athlete"))
+    return names.withColumn("_n", number).select(
+        "athlete", F.when(F.col("_n") == 1, F.col("_file")).otherwise(F.concat_ws("_", "_file", "_n")).alias("athlete_file"))
 
 
 def write_recent_weeks_csv(recent: DataFrame, out_dir: str) -> None:
@@ -44,8 +48,8 @@ def write_recent_weeks_csv(recent: DataFrame, out_dir: str) -> None:
     Rows are shuffled by (athlete, metric) so each folder receives a single
     file, written by one task, oldest week first.
     """
-    keyed = recent.withColumn("athlete_file", file_safe(F.col("athlete")))
+    keyed = recent.join(file_names(recent), "athlete")
     ordered = keyed.repartition("athlete_file", "metric").sortWithinPartitions("athlete_file", "metric", "week_no")
-    ordered.select("athlete_file", "metric", *RECENT_CSV_COLUMNS).write.mode("overwrite").options(
+    ordered.select("athlete_file", "metric", *RECENT_CSV_COLUMNS).write.options(
         **CSV_OPTIONS
     ).partitionBy("athlete_file", "metric").csv(out_dir)

@@ -28,9 +28,11 @@ def shape_sessions(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Works on batch and streaming frames alike; it neither filters nor
     removes copies. ``keep`` names extra export columns (for example
-    ``received_at``) to carry along at the end.
+    ``received_at``) to carry along at the end. A metric or match-day column
+    that the export lacks is NULL.
     """
     day = session_day(F.col("session_ts"))
+    optional = lambda name, kind: F.col(name) if name in rows.columns else F.lit(None).cast(kind).alias(name)
     return rows.select(
         "row_id",
         "upload_id",
@@ -41,9 +43,9 @@ def shape_sessions(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         "squad",
         "shift",
         normalize_shift(F.col("shift")).alias("shift_norm"),
-        "match_day",
+        optional("match_day", "string"),
         "drill",
-        *[nan_to_null(F.col(m)).alias(m) for m in METRICS],
+        *[nan_to_null(optional(m, "double")).alias(m) for m in METRICS],
         *keep,
     )
 
@@ -82,6 +84,6 @@ def unique_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return rows.select(*cols).distinct()
 
 
-def write_sessions(sessions: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_sessions(sessions: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the session table as parquet partitioned by season."""
     sessions.write.mode(mode).partitionBy("season").parquet(path)

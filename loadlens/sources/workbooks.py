@@ -37,9 +37,11 @@ def typed_rows(rows: DataFrame, strict: bool = False) -> DataFrame:
     """Typed session rows of sheet rows (with upload info) whose date parses.
 
     With ``strict`` an unreadable date fails the job, naming the row,
-    instead of leaving the row to the quarantine.
+    instead of leaving the row to the quarantine. Metric and match-day
+    columns that the sheets lack are NULL.
     """
     day = parsed_day(rows)
+    cell = lambda name: F.col(name) if name in rows.columns else F.lit(None).cast("string")
     if strict:
         message = F.concat(F.lit("unreadable session date in sheet row_id "), F.col("row_id").cast("string"))
         day = F.when(day.isNull(), F.raise_error(message)).otherwise(day)
@@ -55,9 +57,9 @@ def typed_rows(rows: DataFrame, strict: bool = False) -> DataFrame:
         "squad",
         F.col("turno").alias("shift"),
         normalize_shift(F.col("turno")).alias("shift_norm"),
-        F.col("md").alias("match_day"),
+        cell("md").alias("match_day"),
         F.lit(None).cast("string").alias("drill"),
-        *[parse_decimal(F.col(cell)).alias(metric) for cell, metric in SHEET_METRIC_COLUMNS.items()],
+        *[parse_decimal(cell(name)).alias(metric) for name, metric in SHEET_METRIC_COLUMNS.items()],
     )
 
 
@@ -82,7 +84,7 @@ def quarantine_cells(rows: DataFrame) -> DataFrame:
     )
 
 
-def write_ingest(rows: DataFrame, typed_path: str, quarantine_path: str, mode: str = "overwrite") -> None:
+def write_ingest(rows: DataFrame, typed_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
     """Write typed rows (partitioned by season) and the quarantine with raw cells."""
     typed_rows(rows).write.mode(mode).partitionBy("season").parquet(typed_path)
     quarantine_cells(rows).write.mode(mode).parquet(quarantine_path)

@@ -12,7 +12,7 @@ from loadlens.config import METRICS
 
 def test_risk_csv_round_trip(spark, sf001, scratch_dir):
     critical = risk.squad_risk_report(spark, sf001)
-    paths = exports.write_risk_csv(critical, scratch_dir, METRICS)
+    paths = exports.write_risk_csv(critical, os.path.join(scratch_dir, "csv"), METRICS)
     for metric in METRICS:
         back = spark.read.options(**exports.CSV_OPTIONS).csv(paths[metric])
         assert back.columns == list(exports.RISK_CSV_COLUMNS)
@@ -22,20 +22,26 @@ def test_risk_csv_round_trip(spark, sf001, scratch_dir):
 
 def test_empty_risk_list_still_writes_headers(spark, sf001, scratch_dir):
     critical = risk.squad_risk_report(spark, sf001).limit(0)
-    paths = exports.write_risk_csv(critical, scratch_dir, ["distance_total"])
+    paths = exports.write_risk_csv(critical, os.path.join(scratch_dir, "csv"), ["distance_total"])
     files = glob.glob(os.path.join(paths["distance_total"], "part-*.csv"))
     assert files and open(files[0]).read().strip() == "athlete,ratio,status,colour"
 
 
 def test_recent_weeks_csv_one_file_per_series(spark, sf001, scratch_dir):
     recent = risk.recent_weeks_export(spark, sf001)
-    exports.write_recent_weeks_csv(recent, scratch_dir)
+    out = os.path.join(scratch_dir, "csv")
+    exports.write_recent_weeks_csv(recent, out)
     series = recent.select("athlete", "metric").distinct().collect()
     one = series[0]
-    folder = os.path.join(scratch_dir, f"athlete_file={one['athlete'].replace(' ', '_')}", f"metric={one['metric']}")
+    folder = os.path.join(out, f"athlete_file={one['athlete'].replace(' ', '_')}", f"metric={one['metric']}")
     files = glob.glob(os.path.join(folder, "part-*.csv"))
     assert len(files) == 1
     back = spark.read.options(**exports.CSV_OPTIONS).csv(folder)
     n = recent.filter((recent.athlete == one["athlete"]) & (recent.metric == one["metric"])).count()
     assert back.count() == n
     assert back.columns == list(exports.RECENT_CSV_COLUMNS)
+
+
+def test_names_that_differ_in_spaces_get_files_of_their_own(spark):
+    names = spark.createDataFrame([("A B",), ("A_B",), ("A B",), ("C",)], "athlete string")
+    assert sorted(map(tuple, exports.file_names(names).collect())) == [("A B", "A_B"), ("A_B", "A_B_2"), ("C", "C")]

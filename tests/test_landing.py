@@ -49,5 +49,5 @@ def test_workbooks_and_quarantine(spark, sf001, scratch_dir):
 
 
 def test_validation_logs_and_returns_findings(spark, sf001):
-    findings = landing.validate_uploads(spark, sf001)
+    findings = landing.upload_validation(spark, sf001)
     assert set(findings.columns) == {"upload_id", "file_name", "kind", "column_name", "null_count", "n_rows"}
