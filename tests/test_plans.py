@@ -8,7 +8,7 @@ from loadlens.plans import landing, quality, risk, session, workbooks
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
 # One-row global results whose final step merges partial aggregates.
-GLOBAL_RESULTS = {"date_bounds", "athlete_drilldown"}
+GLOBAL_RESULTS = {"date_bounds", "athlete_drilldown", "athlete_weekly_chart_data"}
 # Jobs fanning weekly rows out over the handful of distinct parameter cutoffs.
 PARAMETER_FANOUT = {"weekly_ewma", "acr_parameter_sweep"}
 
@@ -20,7 +20,7 @@ for module in (landing, risk, session, workbooks, quality):
             required = fn.__code__.co_argcount - len(fn.__defaults__ or ())
             if fn.__code__.co_varnames[:2] == ("spark", "base_dir") and required == 2:
                 JOBS[name] = fn
-for helper in ("history", "validate_uploads"):
+for helper in ("history",):
     JOBS.pop(helper, None)
 
 
