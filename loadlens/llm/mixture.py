@@ -34,7 +34,7 @@ class MixParams:
     weights: Sequence[float] = (5, 2, 1)
     total: float = 1.5
     most: float = 2.0
-    block: int = 50_000
+    block: int = 5_000
 
 
 def targets(sizes: Sequence[int], params: MixParams) -> list[float]:
