@@ -101,7 +101,8 @@ def _balance(last: bool):
         size = block["size"].to_numpy(np.int64)
         draws = (block["draw"].to_numpy(np.int64).view(np.uint64) >> np.uint64(11)) / 2.0**53
         chance = flight(block["chance"].to_numpy(), size, draws)
-        return block.assign(chance=_land(chance, size) if last else chance)
+        whole_source = last or block["blocks"].iloc[0] <= 1
+        return block.assign(chance=_land(chance, size) if whole_source else chance)
 
     return step
 
