@@ -131,16 +131,18 @@ def _describe(params: JoinParams, keys: np.ndarray, counts: np.ndarray):
     return rows
 
 
-def _arrays(n: int):
+def _arrays(work: Workspace, docs: DataFrame, wanted: DataFrame, name: str, n: int) -> DataFrame:
+    """``doc_id, grams``: the sorted n-grams of the documents in ``wanted`` alone, as they take more room than the texts."""
     def rows(batches):
         for batch in batches:
             sets = [own.tobytes() for _, own in ngram_sets(batch.column(1), n)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "grams"])
 
-    return rows
+    ids = work.lookup(wanted.select("doc_id").distinct(), name)
+    return docs.join(ids, "doc_id", "left_semi").mapInArrow(rows, "doc_id long, grams binary")
 
 
-def _links(pairs: DataFrame, arrays: DataFrame, percent: int) -> DataFrame:
+def _links(work: Workspace, docs: DataFrame, pairs: DataFrame, params: JoinParams) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough, by exact intersection."""
 
     def decide(batches):
@@ -148,9 +150,12 @@ def _links(pairs: DataFrame, arrays: DataFrame, percent: int) -> DataFrame:
             left, right = batch.column(2), batch.column(3)
             keep = []
             for x, y in zip(left, right):
-                keep.append(_similar(np.frombuffer(x.as_buffer(), U), np.frombuffer(y.as_buffer(), U), percent))
+                keep.append(_similar(np.frombuffer(x.as_buffer(), U), np.frombuffer(y.as_buffer(), U), params.percent))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = work.lookup(pairs, "late-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    arrays = work.save(_arrays(work, docs, wanted, "late-documents", params.n), "late-arrays")
     side = lambda key, name: arrays.select(F.col("doc_id").alias(key), F.col("grams").alias(name))
     joined = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
     return joined.mapInArrow(decide, "a long, b long")
@@ -257,13 +262,12 @@ def similar_documents(spark: SparkSession, docs: DataFrame, params: JoinParams =
         return grams.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1")
 
     shared = work.save(crowded("lead"), "shared")
-    involved = work.lookup(shared.select("doc_id").distinct(), "involved")
-    arrays = work.save(docs.join(involved, "doc_id", "left_semi").mapInArrow(_arrays(params.n), "doc_id long, grams binary"), "arrays")
     bitmaps = heads.select("doc_id", "bitmap")
 
     # Similar sets mostly agree in their smallest hashes, so these connect nearly all there is to connect.
-    early = _tiles(crowded("least").withColumn("component", F.col("doc_id")), params)
-    first = work.save(_meet(early.join(arrays, "doc_id").join(bitmaps, "doc_id"), params.percent, True), "early-links")
+    early = work.lookup(_tiles(crowded("least").withColumn("component", F.col("doc_id")), params), "early-tiles")
+    arrays = _arrays(work, docs, early, "early-documents", params.n).join(bitmaps, "doc_id")
+    first = work.save(_meet(arrays.join(early, "doc_id"), params.percent, True), "early-links")
     linked = components(work, first, "early")
     placed = (
         shared.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -271,7 +275,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, params: JoinParams =
     )
     mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
     late = _tiles(placed.join(mixed, "gram", "left_semi"), params).join(bitmaps, "doc_id")
-    second = work.save(_links(_meet(late, params.percent, False), arrays, params.percent), "late-links")
+    second = work.save(_links(work, docs, _meet(late, params.percent, False), params), "late-links")
     joined = components(work, first.union(second), "classes-linked").withColumnRenamed("node", "class")
     named = work.save(
         classes.join(joined, "class", "left").select(*same, F.coalesce("component", "class").alias("component")), "named")
