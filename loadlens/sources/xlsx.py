@@ -23,7 +23,7 @@ from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,6 +48,8 @@ RECORD_SCHEMA = T.StructType(
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}Relationship"
+# A sheet has at most 2**20 rows.
+_SHEET_ROW_BITS = 20
 # Built-in number formats that display dates or times.
 _DATE_FORMAT_IDS = set(range(14, 23)) | set(range(27, 37)) | {45, 46, 47} | set(range(50, 59))
 _COLUMN = re.compile(r"^([A-Z]+)")
@@ -125,10 +127,14 @@ def decode_workbook(content: bytes) -> tuple[dict, list[tuple[int, dict[str, str
     date_styles = _date_styles(zf)
     sheet = ET.fromstring(zf.read(sheet_path))
     rows = []
+    number = 0
     for row in sheet.findall("m:sheetData/m:row", _NS):
+        # Rows and cells may leave out their position; they then follow the one before.
+        number = int(row.get("r") or number + 1)
         values: dict[int, str | None] = {}
-        for pos, c in enumerate(row.findall("m:c", _NS)):
-            col = _column_index(c.get("r")) if c.get("r") else pos
+        col = -1
+        for c in row.findall("m:c", _NS):
+            col = _column_index(c.get("r")) if c.get("r") else col + 1
             kind = c.get("t", "n")
             v = c.find("m:v", _NS)
             if kind == "inlineStr":
@@ -144,7 +150,7 @@ def decode_workbook(content: bytes) -> tuple[dict, list[tuple[int, dict[str, str
                 values[col] = _serial_text(v.text, date1904)
             else:
                 values[col] = v.text
-        rows.append((int(row.get("r")), values))
+        rows.append((number, values))
     if not rows:
         return meta, []
     header_row = rows[0][1]
@@ -157,39 +163,45 @@ def decode_workbook(content: bytes) -> tuple[dict, list[tuple[int, dict[str, str
     return meta, out
 
 
+def _frame(records: list[dict]) -> pd.DataFrame:
+    frame = pd.DataFrame({n: pd.Series([rec.get(n) for rec in records], dtype=object) for n in RECORD_SCHEMA.fieldNames()})
+    frame["sheet_row"] = pd.array([rec.get("sheet_row") for rec in records], dtype="Int32")
+    return frame
+
+
 def _decoder(on_corrupt: str):
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            records = []
             for path, content in zip(pdf["path"], pdf["content"]):
+                file = {"file_path": path, "record": "file"}
                 try:
                     meta, rows = decode_workbook(bytes(content))
                 except Exception as err:
                     if on_corrupt != "quarantine":
                         raise ValueError(f"cannot read workbook {path}: {err}") from err
-                    records.append({"file_path": path, "record": "file", "error": f"{type(err).__name__}: {err}"})
+                    yield _frame([{**file, "error": f"{type(err).__name__}: {err}"}])
                     continue
-                records.append({"file_path": path, "record": "file", **meta, "error": None})
-                for number, cells in rows:
-                    rec = {"file_path": path, "record": "row", "sheet_row": number}
-                    for header, column in HEADER_COLUMNS.items():
-                        rec[column] = cells.get(header)
-                    records.append(rec)
-            names = RECORD_SCHEMA.fieldNames()
-            columns = {n: [rec.get(n) for rec in records] for n in names}
-            frame = pd.DataFrame({n: pd.Series(columns[n], dtype=object) for n in names})
-            frame["sheet_row"] = pd.array([rec.get("sheet_row") for rec in records], dtype="Int32")
-            yield frame
+                row = {"file_path": path, "record": "row", "date_system": meta["date_system"]}
+                cells = [
+                    {**row, "sheet_row": number, **{column: found.get(header) for header, column in HEADER_COLUMNS.items()}}
+                    for number, found in rows
+                ]
+                yield _frame([{**file, **meta}, *cells])
 
     return decode
 
 
 def read_workbook_records(spark: SparkSession, path: str, on_corrupt: str = "fail") -> DataFrame:
-    """File and row records of every ``.xlsx`` under ``path``."""
+    """File and row records of every ``.xlsx`` under ``path``.
+
+    ``file_no`` counts the files in the order of their paths. It comes from the list of
+    files alone, which planning the scan holds in memory too, so it is broadcast.
+    """
     if on_corrupt not in ("fail", "quarantine"):
         raise ValueError("on_corrupt must be 'fail' or 'quarantine'")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(path)
-    return files.select("path", "content").mapInPandas(_decoder(on_corrupt), RECORD_SCHEMA)
+    order = files.select(F.col("path").alias("file_path"), F.row_number().over(Window.orderBy("path")).cast("long").alias("file_no"))
+    return files.select("path", "content").mapInPandas(_decoder(on_corrupt), RECORD_SCHEMA).join(F.broadcast(order), "file_path")
 
 
 def workbook_cells(records: DataFrame) -> DataFrame:
@@ -207,13 +219,11 @@ def workbook_files(records: DataFrame) -> DataFrame:
 def landed_rows(records: DataFrame, squad: str | None = None) -> DataFrame:
     """Workbook records in the landed layout: ids, upload info and text cells.
 
-    ``upload_id`` is a hash of the file path and ``row_id`` a hash of path
-    and sheet row, both computed per row without any global ordering.
+    ``row_id`` ascends with the file and, within it, the sheet row, so the lowest one is
+    the first row. ``upload_id`` is a hash of the file path.
     """
-    files = workbook_files(records).select("file_path", "date_system")
-    cells = workbook_cells(records).join(files, "file_path", "left")
-    return cells.select(
-        F.xxhash64("file_path", "sheet_row").alias("row_id"),
+    return records.filter(F.col("record") == "row").select(
+        (F.shiftleft("file_no", _SHEET_ROW_BITS) + F.col("sheet_row") - 1).alias("row_id"),
         F.xxhash64("file_path").alias("upload_id"),
         "sheet_row",
         *CELL_COLUMNS,

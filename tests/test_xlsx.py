@@ -5,7 +5,9 @@ Every workbook, name and load below is made up for the test.
 
 from __future__ import annotations
 
+import io
 import os
+import re
 import zipfile
 
 import pytest
@@ -122,3 +124,26 @@ def test_typed_ingest_of_read_workbooks(spark, folder):
     assert {str(r["session_day"]) for r in typed.values()} == {"2024-03-05"}
     quarantined = [r["fecha"] for r in wb.quarantine_rows(landed).collect()]
     assert quarantined == ["TOTAL"]
+
+
+def test_row_ids_follow_files_and_rows(spark, folder):
+    landed = xlsx.landed_rows(xlsx.read_workbook_records(spark, folder))
+    rows = [(r["sheet_row"], r["date_system"]) for r in landed.orderBy("row_id").collect()]
+    assert rows == [(2, "1900"), (3, "1900"), (5, "1900"), (2, "1904")]
+    plan = landed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInPandas") == 1
+
+
+def test_rows_and_cells_without_positions(scratch_dir):
+    path = os.path.join(scratch_dir, "bare.xlsx")
+    make_workbook(path, [(1, [_cell("A1", 0, "s"), _cell("B1", 1, "s")]), (2, [_cell("A2", "x", "str"), _cell("B2", 5, "s")])], SHARED)
+    with zipfile.ZipFile(path) as zf:
+        parts = {name: zf.read(name) for name in zf.namelist()}
+    sheet = "xl/worksheets/sheet1.xml"
+    parts[sheet] = re.sub(rb' r="[A-Z]*[0-9]+"', b"", parts[sheet])
+    bare = io.BytesIO()
+    with zipfile.ZipFile(bare, "w") as zf:
+        for name, content in parts.items():
+            zf.writestr(name, content)
+    _, rows = xlsx.decode_workbook(bare.getvalue())
+    assert rows == [(2, {"Fecha": "x", "Atleta": "Ana Prueba"})]
