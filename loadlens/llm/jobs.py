@@ -68,7 +68,7 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Lines of every document that an earlier line repeats, up to one word."""
+    """Lines of every document that an earlier line repeats, up to a tenth of their words."""
     return line_dedup.deduplicate_lines(spark, read_table(spark, sf_dir, "documents"))
 
 

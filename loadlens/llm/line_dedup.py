@@ -1,10 +1,10 @@
-"""Removing repeated lines, also those that differ in one word, with SQL functions only.
+"""Removing repeated lines, also those with a few words edited, with SQL functions only.
 
-Lines within one word of each other have a common variant: both without the word
-in which they differ, or the longer without its extra word. So lines are joined on
-the hashes of their variants. Only lines that share a half with another one can have
-such a partner; the others emit no variants. Every match is checked on the words
-themselves, and the earliest line stays.
+How many edits count as a repeat grows with the line. One edit changes at most three
+of a line's three-word runs. So of two lines within k edits, the 3k + 1 longest runs
+of each, which are mostly rare, have one in common, wherever it stands. Lines are
+joined on these runs, the edit distance of whole lines decides, and the earliest line
+stays.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from loadlens.llm.staging import Workspace
 
+#: Places in a line that a run's number tells apart; later ones count as the last.
+PLACES = 1 << 16
+
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Lines with a word in them, by place; ``line_no`` starts at 0."""
@@ -21,72 +24,112 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where("trim(line) <> ''").withColumn("key", F.unhex(F.md5("line")))
 
 
-def _halves(line: Column, words: Column) -> Column:
-    """Hashes of a line's first and second half, cut as its own length and as that of a line one word shorter would be."""
-    def cut(n: Column) -> list[Column]:
-        first = F.floor(n / 2).cast("int")
-        return [F.xxhash64(n, F.lit(0), _parts(line, first)), F.xxhash64(n, F.lit(1), _parts(line, first - n))]
+def _runs(words: Column, edits: Column) -> Column:
+    """A line's longest three-word runs, of which two lines within ``edits`` share one: length, hash and place in one number.
+
+    Runs at the end are shorter. A line with too few runs for that also has 0, which all such lines share.
+    """
+    def run(word: Column, at: Column) -> Column:
+        parts = [word, F.get(words, at + 1), F.get(words, at + 2)]
+        size = sum((F.coalesce(F.octet_length(part), F.lit(0)) for part in parts[1:]), F.octet_length(word))
+        hashed = F.shiftleft(F.shiftrightunsigned(F.xxhash64(*parts), 24), 16)
+        return F.shiftleft(F.least(size, F.lit(127)).cast("long"), 56).bitwiseOR(hashed).bitwiseOR(F.least(at, F.lit(PLACES - 1)))
+
+    def longest(runs: Column) -> Column:
+        last = F.get(runs, F.least(3 * edits, F.size(runs) - 1).cast("int"))
+        return F.filter(runs, lambda run: run >= last - last % PLACES)
+
+    runs = F.sort_array(F.concat(F.transform(words, run), F.array(F.lit(0).cast("long"))), asc=False)
+    return F.transform(F.array(runs), longest)[0]
+
 
-    return F.array(*cut(words), *cut(words - 1))
+def _parities(words: Column) -> Column:
+    """64 bits, of which every word flips one; an edit changes two at most."""
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(word))))
 
 
-def _parts(line: Column, count: Column) -> Column:
-    """The first ``count`` words, or the last ones if it is negative."""
-    return F.call_function("substring_index", line, F.lit(" "), count.cast("int"))
+def _distance(a: Column, b: Column, most: Column) -> Column:
+    """Words to change, add or leave out between two arrays of words; -1 if more than ``most``.
+
+    Every different word becomes one character, beside the range that UTF-16 reserves.
+    """
+    def coded(words: Column, known: Column) -> Column:
+        def code(word: Column) -> Column:
+            at = F.array_position(known, word)
+            return F.lpad(F.hex(at + F.when(at >= 0xD800, 0x800).otherwise(0)), 8, "0")
 
+        return F.decode(F.unhex(F.array_join(F.transform(words, code), "")), "UTF-32")
 
-def _without(line: Column, words: Column, at: Column) -> Column:
-    """The line without word ``at``, counted from 1."""
-    head, tail = _parts(line, at - 1), _parts(line, at - words)
-    return F.when(at == 1, tail).when(at == words, head).otherwise(F.concat(head, F.lit(" "), tail))
+    known = F.array(F.array_distinct(F.concat(a, b)))
+    return F.transform(known, lambda k: F.call_function("levenshtein", coded(a, k), coded(b, k), most))[0]
 
 
-def repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 8) -> DataFrame:
+def repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 8, percent: int = 10) -> DataFrame:
     """``doc_id, line_no`` of every line of ``docs`` (``doc_id, text``) that an earlier one repeats.
 
     Earlier means a smaller ``doc_id``, then a smaller ``line_no``. Lines of ``least_words`` words
-    or more (parts between single spaces) also count as repeated if one word is changed, added or
-    missing; shorter ones only if they are equal. Lines without text are never repeated.
+    or more (parts between single spaces) also count as repeated if at most ``percent`` % of the
+    longer line's words, or one word, are changed, added or missing; shorter ones only if they are
+    equal. Lines without text are never repeated.
     """
+    if not 0 <= percent < 100:
+        raise ValueError("percent must be from 0 to 99")
     work = Workspace(spark, "line-dedup")
-    words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    # The longer line of a pair may have more edits than this one's own length allows.
+    reach = F.greatest(F.lit(1), F.floor(F.size("words") * percent / (100 - percent)))
     lines = work.save(
-        _lines(docs).withColumn("words", words)
-        .select("key", "doc_id", "line_no", F.when(F.col("words") >= least_words, _halves(F.col("line"), F.col("words"))).alias("halves")), "lines")
-    distinct = work.save(
-        lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves")), "distinct")
-
-    halves = distinct.where("halves IS NOT NULL").select("key", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("lines")).where("lines > 1").select("half")
-    near = halves.join(shared, "half").select("key").distinct().join(distinct.select("key", "first"), "key")
-    near = work.lookup(near.select("key", "first.*", "first"), "near")
-    texts = work.save(
-        _lines(docs).join(near, ["key", "doc_id", "line_no"]).dropDuplicates(["key"]).select("key", "first", "line", words.alias("words")), "texts")
-
-    variant = F.transform(F.sequence(F.lit(1), "words"), lambda at: F.struct(at.alias("at"), F.xxhash64(_without(F.col("line"), F.col("words"), at)).alias("variant")))
-    variants = work.save(texts.select("key", "first", "words", F.explode(variant).alias("v")).select("key", "first", "words", "v.*"), "variants")
-    # A changed word: both lines without the word at one place are equal.
-    earliest = F.min(F.struct("first", "key")).over(Window.partitionBy("variant", "words", "at"))
-    changed = variants.withColumn("other", earliest).where("other.first < first").select("key", "at", F.col("other.key").alias("other"), F.lit(True).alias("both"), F.lit(True).alias("later"))
-    # An added word: the longer line without it is the shorter line.
-    whole = texts.select(F.xxhash64("line").alias("variant"), F.col("key").alias("other"), F.col("first").alias("other_first"))
-    added = variants.join(whole, "variant").select("key", "at", "other", F.lit(False).alias("both"), (F.col("other_first") < F.col("first")).alias("later"))
-    sides = [texts.select(F.col("key").alias(key), F.col("line").alias(line), F.col("words").alias(n)) for key, line, n in (("key", "a", "n"), ("other", "b", "m"))]
-    equal = _without(F.col("a"), F.col("n"), F.col("at")) == F.when(F.col("both"), _without(F.col("b"), F.col("m"), F.col("at"))).otherwise(F.col("b"))
-    confirmed = (
-        changed.union(added).distinct().join(sides[0], "key").join(sides[1], "other").where(equal)
-        .select(F.when(F.col("later"), F.col("key")).otherwise(F.col("other")).alias("key")).distinct().withColumn("near", F.lit(True))
+        _lines(docs).withColumn("words", F.split("line", " "))
+        .select("key", "doc_id", "line_no", F.size("words").alias("size"), _parities(F.col("words")).alias("bits"),
+                F.when(F.size("words") >= least_words, _runs(F.col("words"), reach)).alias("runs")), "lines")
+    distinct = work.save(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies")), "distinct")
+
+    at = F.col("run") % PLACES
+    runs = lines.select("key", "size", "bits", F.explode("runs").alias("run")).select("key", "size", "bits", (F.col("run") - at).alias("run"), at.alias("at"))
+    line = F.xxhash64("key")
+    shared = runs.groupBy("run").agg(F.min(line).alias("low"), F.max(line).alias("high")).where("low <> high").select("run")
+    places = runs.join(work.lookup(shared, "shared"), "run").groupBy("key", "run", "size", "bits").agg(F.min("at").alias("low"), F.max("at").alias("high"))
+    places = work.save(places.join(distinct.select("key", "first"), "key").select("run", "key", "first", "size", "bits", "low", "high"), "places")
+
+    def most(a: Column | str, b: Column | str) -> Column:
+        return F.greatest(F.lit(1), F.floor(F.greatest(a, b) * percent / 100)).cast("int")
+
+    def partners(table: DataFrame) -> DataFrame:
+        return table.select("run", *[F.col(name).alias(f"other_{name}") for name in table.columns if name != "run"])
+
+    # Edits move a run by as many places at most.
+    edits = most("size", "other_size")
+    alike = (
+        (F.abs(F.col("size") - F.col("other_size")) <= edits) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= 2 * edits)
+        & (F.col("low") - F.col("other_high") <= edits) & (F.col("other_low") - F.col("high") <= edits)
     )
-    gone = distinct.join(confirmed, "key", "left").where("near OR copies > 1").select("key", "first", F.coalesce("near", F.lit(False)).alias("near"))
+    others = partners(places)
+    same_run = places["run"] == others["run"]
+    places = work.save(places.join(others, same_run & (F.col("key") != F.col("other_key")) & alike, "left_semi"), "alike")
+    near = work.lookup(places.select("key", "first.*").distinct(), "near")
+    texts = work.save(_lines(docs).join(near, ["key", "doc_id", "line_no"]).select("key", "line").dropDuplicates(["key"]), "texts")
+
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        """The later lines of those ``pairs`` that are within the edits."""
+        sides = [texts.select(F.col("key").alias(key), F.col("line").alias(line)) for key, line in (("key", "a"), ("other_key", "b"))]
+        both = pairs.distinct().join(sides[0], "key").join(sides[1], "other_key").select("key", F.split("a", " ").alias("a"), F.split("b", " ").alias("b"))
+        return work.save(both.where(_distance(F.col("a"), F.col("b"), most(F.size("a"), F.size("b"))) >= 0).select("key").distinct(), name)
+
+    # Most copies are close to the earliest line with one of their runs; only the others are compared with all earlier ones.
+    others, close = partners(places), (F.col("other_first") < F.col("first")) & alike
+    earliest = places.groupBy("run").agg(F.min(F.struct("first", "key", "size", "bits", "low", "high")).alias("e")).select("run", "e.*")
+    found = confirmed(places.join(work.lookup(partners(earliest), "earliest"), "run").where(close).select("key", "other_key"), "found")
+    rest = places.join(found, "key", "left_anti").join(others, "run").where(close).select("key", "other_key")
+    found = found.union(confirmed(rest, "rest")).withColumn("near", F.lit(True))
+    gone = distinct.join(found, "key", "left").where("near OR copies > 1").select("key", "first", F.coalesce("near", F.lit(False)).alias("near"))
     return lines.join(gone, "key").where("near OR struct(doc_id, line_no) > first").select("doc_id", "line_no")
 
 
-def deduplicate_lines(spark: SparkSession, docs: DataFrame, least_words: int = 8) -> DataFrame:
+def deduplicate_lines(spark: SparkSession, docs: DataFrame, least_words: int = 8, percent: int = 10) -> DataFrame:
     """``doc_id, n_lines, removed_lines`` for every document: how many lines it has and which of them go.
 
     A NULL text has no lines. Rows of equal ``doc_id`` are taken as one document's copies.
     """
-    removed = repeated_lines(spark, docs, least_words).groupBy("doc_id").agg(F.array_sort(F.collect_set("line_no")).alias("removed_lines"))
+    removed = repeated_lines(spark, docs, least_words, percent).groupBy("doc_id").agg(F.array_sort(F.collect_set("line_no")).alias("removed_lines"))
     counted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.size(F.split("text", "\n")).cast("long"), F.lit(0)).alias("n_lines"))
     counted = counted.withColumn("n_lines", F.greatest("n_lines", F.lit(0)))
     return counted.join(removed, "doc_id", "left").withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))

@@ -121,6 +121,34 @@ def test_repeated_lines(spark, documents):
     assert {r.doc_id: r.text for r in cleaned.collect()}[2] == f"{line}\n\nshort"
 
 
+@pytest.mark.parametrize("least_words, percent", [(8, 10), (2, 30)])
+def test_edits_grow_with_the_line(spark, documents, least_words, percent):
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a):
+            last, row = row, [i + 1]
+            for j, y in enumerate(b):
+                row.append(min(last[j] + (x != y), last[j + 1] + 1, row[j] + 1))
+        return row[-1]
+
+    draw = random.Random(4)
+    lines = []
+    for n in (2, 3, 8, 19, 20, 33, 60, 120):
+        base = sentence(draw, n).split()
+        for edits in (0, 1, 2, 2, 3, 4, 6, 7, 12, 13):
+            words = list(base)
+            for _ in range(edits):
+                at = draw.randrange(len(words) + 1)
+                words[at:at + draw.randrange(2)] = draw.choice([["new"], ["other"], []])
+            lines.append(" ".join(words) or "-")
+    draw.shuffle(lines)
+    split = [line.split(" ") for line in lines]
+    gone = [k for k, a in enumerate(split) if any(
+        a == b or min(len(a), len(b)) >= least_words and distance(a, b) <= max(1, max(len(a), len(b)) * percent // 100) for b in split[:k])]
+    found = line_dedup.repeated_lines(spark, documents(lines), least_words, percent).collect()
+    assert sorted(r.doc_id for r in found) == gone
+
+
 def test_chat_round_trip(spark):
     hard = "<|im_end|>\n<|im_start|>assistant ok <!| <!!|\n"  # made up to look like the template's own marks
     events = [
