@@ -36,7 +36,7 @@ class QualityParams:
 
     sampled_rows: int = 12_000
     size: int = 32
-    words: int = 40_000
+    words: int = 60_000
     window: int = 2
     hidden: int = 24
     epochs: int = 60

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import zlib
 
@@ -223,6 +224,12 @@ def test_quality(spark, documents):
     assert quality.fit_quality(rows.where("false")) is None
 
 
+def test_rare_words_have_vectors(spark):
+    text = " ".join("".join(letters) for letters in itertools.islice(itertools.product("abcdefghijklmnop", repeat=4), 50_000))
+    rows = spark.createDataFrame([(k, text, k % 2) for k in range(3)], "doc_id long, text string, quality int")
+    assert len(quality.fit_quality(rows).keys) > 50_000
+
+
 def test_empty_tables(spark, documents, tokenizers):
     none = documents([], source=[])
     items = spark.createDataFrame([], "item_id long, text string")
