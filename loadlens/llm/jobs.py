@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.llm import language, line_dedup, mixture, phrase_index, quality, shingle_join, token_store, vector_forest, web_archive
+from loadlens.llm import language, line_dedup, mixture, phrase_index, quality, rule_forest, shingle_join, token_alignment, token_store, vector_forest, web_archive, whitening
 from loadlens.llm.staging import Workspace
 from loadlens.sources.tables import read_table
 
@@ -78,3 +78,21 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality").where(~held_out())
     model = quality.fit_quality(docs.join(labels, "doc_id"))
     return quality.score_quality(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The figures of the quality rules for every document, and whether it is kept."""
+    judged = rule_forest.judge_documents(spark, read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "anomaly")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cover each document."""
+    return token_alignment.align_tokens(spark, read_table(spark, sf_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector along the first 32 directions of all vectors, a row for each direction."""
+    white = whitening.whiten(read_table(spark, sf_dir, "embeddings"))
+    each = white.select("vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("k", "way"))
+    return each.select("vec_id", (F.col("k") + 1).alias("component"), "n", "deviation", "way.whitened", "way.explained", "identity_error")
