@@ -12,6 +12,8 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _ISO_MIDNIGHT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} 00:00:00$"
 _DAY_FIRST = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 _SERIAL = r"^[0-9]+(\.0)?$"
+#: Days from 1970 on that a timestamp can hold; later serial numbers are no dates.
+_LAST_DAY = 106_751_990
 
 
 def week_start(day: Column) -> Column:
@@ -45,8 +47,9 @@ def parse_sheet_date(text: Column, date_system: Column) -> Column:
     base = F.when(date_system == "1904", F.lit("1904-01-01").cast("date")).otherwise(
         F.lit("1899-12-30").cast("date")
     )
+    counted = F.date_add(base, serial)
     return (
         F.when(t.rlike(_ISO_DATE) | t.rlike(_ISO_MIDNIGHT), iso)
         .when(t.rlike(_DAY_FIRST), day_first)
-        .when(t.rlike(_SERIAL), F.date_add(base, serial))
+        .when(t.rlike(_SERIAL) & (F.unix_date(counted) <= _LAST_DAY), counted)
     )

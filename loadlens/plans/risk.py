@@ -15,7 +15,7 @@ from loadlens.config import METRICS, AcrParams, alpha_for_span
 from loadlens.functions.dates import week_start
 from loadlens.functions.params import as_of
 from loadlens.functions.scores import acute_chronic_ratio, ratio_zone
-from loadlens.operators import observations, risk, weekly
+from loadlens.operators import observations, restatements, risk, weekly
 from loadlens.sources.sessions import SESSION_COLUMNS, dated_rows, unique_rows
 from loadlens.sources.tables import read_table
 
@@ -327,3 +327,10 @@ def acr_parameter_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
         "set_id", "athlete", "metric", "week_start", "ratio",
         ratio_zone(F.col("ratio"), F.col("low"), F.col("high")).alias("zone"),
     )
+
+
+def risk_restatements(spark: SparkSession, base_dir: str, params: AcrParams = AcrParams()) -> DataFrame:
+    """Weeks whose risk zone is another one now than when staff first saw it, because rows came late."""
+    rows = dated_rows(read_table(spark, base_dir, "gps_rows"), keep=("received_at",))
+    named = unique_rows(rows.where("athlete IS NOT NULL"), ("row_id", "athlete", "session_day", "received_at", *METRICS))
+    return restatements.restated_weeks(named, params=params)

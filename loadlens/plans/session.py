@@ -17,6 +17,7 @@ from loadlens.functions.scores import zscore, zscore_class
 from loadlens.functions.text import shift_priority
 from loadlens.operators import comparison as cmp
 from loadlens.operators import latest
+from loadlens.operators.recent_form import recent_form
 from loadlens.sources.sessions import dated_rows, unique_rows
 from loadlens.sources.tables import read_table
 
@@ -210,6 +211,11 @@ def comparison_backtest(spark: SparkSession, base_dir: str, params: ComparisonPa
     return backtest(history(spark, base_dir, params), params)
 
 
+def recent_form_backtest(spark: SparkSession, base_dir: str, params: ComparisonParams = ComparisonParams()) -> DataFrame:
+    """Each session's values against the athlete's last four rows in that shift, as of every session day."""
+    return recent_form(history(spark, base_dir, params), n_recent=params.recent_rows)
+
+
 def backtest(hist: DataFrame, params: ComparisonParams = ComparisonParams()) -> DataFrame:
     """Comparison as of every session day d, using only history up to d.
 

@@ -64,17 +64,7 @@ def typed_rows(rows: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def quarantine_rows(rows: DataFrame) -> DataFrame:
-    """Sheet rows (with upload info) whose date cannot be read, with the reason."""
-    blank = F.col("fecha").isNull() | (strip_edges(F.col("fecha")) == "")
-    bad = rows.withColumn("_day", parsed_day(rows)).filter(F.col("_day").isNull())
-    return bad.select(
-        "row_id", "upload_id", "sheet_row", "fecha", "atleta",
-        F.when(blank, F.lit("empty")).otherwise(F.lit("unparsable")).alias("reason"),
-    )
-
-
-def quarantine_cells(rows: DataFrame) -> DataFrame:
-    """Quarantined rows with every raw cell kept as text."""
+    """Sheet rows (with upload info) whose date cannot be read: every raw cell as text, and the reason."""
     blank = F.col("fecha").isNull() | (strip_edges(F.col("fecha")) == "")
     bad = rows.withColumn("_day", parsed_day(rows)).filter(F.col("_day").isNull())
     cells = ["fecha", "atleta", "turno", "md", *SHEET_METRIC_COLUMNS]
@@ -87,4 +77,4 @@ def quarantine_cells(rows: DataFrame) -> DataFrame:
 def write_ingest(rows: DataFrame, typed_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
     """Write typed rows (partitioned by season) and the quarantine with raw cells."""
     typed_rows(rows).write.mode(mode).partitionBy("season").parquet(typed_path)
-    quarantine_cells(rows).write.mode(mode).parquet(quarantine_path)
+    quarantine_rows(rows).write.mode(mode).parquet(quarantine_path)
