@@ -40,6 +40,7 @@ SAME_RESULT: dict[str, str] = {
     "streaming_risk_monitor": "latest_week",
     "incremental_session_store": "load_sessions",
     "streaming_workbook_ingest": "ingest_workbooks",
+    "incremental_baseline": "historical_baseline",
 }
 
 

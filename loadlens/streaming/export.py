@@ -1,11 +1,10 @@
 """Streaming jobs over the device export feed.
 
 The feed is a folder where export files land in arrival order (the order of
-``received_at``). Rows repeated with the same ``row_id`` are exact copies,
-arriving together, so they are removed with a watermark on ``received_at``:
-state holds only recent ids instead of every id ever seen. Session time has
-no watermark at all, because a row may arrive hundreds of days after its
-session and must still update that week.
+``received_at``). Rows repeated with the same ``row_id`` are exact copies and
+count once. There is no watermark: a row may arrive hundreds of days after its
+session, and a file long after the feed has moved on, and both must still update
+their week. So the ids of all rows seen are kept as state.
 
 Each job keeps its progress in a streaming checkpoint and writes every
 micro-batch idempotently (see ``changelog``), so a stopped job resumes
@@ -15,18 +14,13 @@ where it left off without losing or double counting rows.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
 
-from loadlens.config import METRICS, AcrParams, alpha_for_span
-from loadlens.functions.dates import week_start
-from loadlens.operators import observations
+from loadlens.config import METRICS, AcrParams
+from loadlens.operators import weekly
 from loadlens.sources.sessions import SESSION_COLUMNS, shape_sessions
 from loadlens.streaming import changelog, storage
 
@@ -55,20 +49,13 @@ MONITOR_SCHEMA = T.StructType(
     ]
 )
 
-SERIES_STATE = T.StructType(
-    [
-        T.StructField("weeks", T.ArrayType(T.DateType())),
-        T.StructField("closes", T.ArrayType(T.DateType())),
-        T.StructField("loads", T.ArrayType(T.DoubleType())),
-    ]
-)
 
-
-def read_feed(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """Stream of export rows from files landing in ``landing_dir``."""
+def read_feed(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int = 8) -> DataFrame:
+    """Stream of export rows from files landing in ``landing_dir`` or in folders below it."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
 
@@ -82,21 +69,13 @@ def unique_sessions(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return shape_sessions(feed.filter(F.col("session_ts").isNotNull()).dropDuplicates(["row_id"]), keep)
 
 
-def clean_observations(sessions: DataFrame) -> DataFrame:
-    """Usable loads of named athletes, one row per session row and metric."""
-    named = sessions.filter(F.col("athlete").isNotNull())
-    obs = observations.select_metrics(named, METRICS, ids=("row_id", "athlete", "session_day"))
-    return observations.clean_loads(obs).withColumn("week_start", week_start(F.col("session_day")))
-
-
 def weekly_updates(feed: DataFrame) -> DataFrame:
-    """Weekly load per athlete, metric and week, re-emitted whenever it changes."""
-    obs = clean_observations(unique_sessions(feed))
-    return obs.groupBy("athlete", "metric", "week_start").agg(
-        F.max("session_day").alias("week_close"),
-        F.sum("value").alias("load"),
-        F.count(F.lit(1)).alias("n_rows"),
-    ).select(*WEEKLY_SCHEMA.fieldNames())
+    """Weekly load per athlete, metric and week, re-emitted whenever the week changes.
+
+    All metrics are summed at once before rows are shuffled, so an athlete with very many rows costs
+    one row per week and task.
+    """
+    return weekly.weekly_load(unique_sessions(feed), ("athlete",), METRICS).select(*WEEKLY_SCHEMA.fieldNames())
 
 
 def start_weekly_load(spark: SparkSession, landing_dir: str, schema: T.StructType, job_dir: str, once: bool = True):
@@ -116,73 +95,18 @@ def weekly_table(spark: SparkSession, job_dir: str) -> DataFrame:
     return changelog.current_rows(changes, ("athlete", "metric", "week_start"))
 
 
-def _series_function(params: AcrParams):
-    """State function keeping one series' weekly sums and emitting its latest week."""
-    aa = alpha_for_span(params.acute_span)
-    ca = alpha_for_span(params.chronic_span)
-    min_weeks = params.min_weeks
-    low, high = params.low, params.high
-
-    def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        athlete, metric = key
-        parts = []
-        if state.exists:
-            weeks, closes, loads = state.get
-            parts.append(pd.DataFrame({"week_start": list(weeks), "week_close": list(closes), "load": list(loads)}))
-        for pdf in batches:
-            parts.append(
-                pdf.groupby("week_start", as_index=False).agg(week_close=("session_day", "max"), load=("value", "sum"))
-            )
-        merged = pd.concat(parts, ignore_index=True)
-        merged = merged.groupby("week_start", as_index=False).agg(week_close=("week_close", "max"), load=("load", "sum"))
-        merged = merged.sort_values("week_start", ignore_index=True)
-        state.update((merged["week_start"].tolist(), merged["week_close"].tolist(), merged["load"].astype(float).tolist()))
-        if len(merged) < min_weeks:
-            return
-        x = merged["load"].to_numpy(dtype=np.float64)
-        acute = chronic = x[0]
-        for v in x[1:]:
-            acute = (1.0 - aa) * acute + aa * v
-            chronic = (1.0 - ca) * chronic + ca * v
-        ratio = acute / chronic if chronic > 0 else None
-        zone = "normal"
-        if ratio is not None and ratio > high:
-            zone = "high_risk"
-        elif ratio is not None and ratio < low:
-            zone = "low_load"
-        last = merged.iloc[-1]
-        yield pd.DataFrame(
-            {
-                "athlete": [athlete],
-                "metric": [metric],
-                "week_start": [last["week_start"]],
-                "week_close": [last["week_close"]],
-                "load": [float(x[-1])],
-                "acute": [float(acute)],
-                "chronic": [float(chronic)],
-                "ratio": [ratio],
-                "zone": [zone],
-            }
-        )
-
-    return update
-
-
-def risk_updates(feed: DataFrame, params: AcrParams = AcrParams()) -> DataFrame:
-    """Latest weekly ratio of every athlete series, re-emitted when the series changes.
-
-    Each (athlete, metric) series keeps its observed weeks as state, so a
-    late row updates its week and the averages are refolded over the whole
-    series; state grows with weeks, not rows.
+def fold_touched(spark: SparkSession, changed: DataFrame, batch_id: int, job_dir: str, params: AcrParams = AcrParams()) -> None:
+    """Store a batch's changed weeks, then judge the series they belong to again.
+
+    A late row changes its own week, and with it all later averages; so a touched series is folded
+    over all its weeks, which are few. Other series are left alone.
     """
-    obs = clean_observations(unique_sessions(feed)).select("athlete", "metric", "week_start", "session_day", "value")
-    return obs.groupBy("athlete", "metric").applyInPandasWithState(
-        _series_function(params),
-        outputStructType=MONITOR_SCHEMA,
-        stateStructType=SERIES_STATE,
-        outputMode="update",
-        timeoutConf="NoTimeout",
-    )
+    changelog.batch_writer(os.path.join(job_dir, "weekly"))(changed, batch_id)
+    weeks = changelog.read_changelog(spark, os.path.join(job_dir, "weekly"), WEEKLY_SCHEMA)
+    touched = weeks.where(F.col("batch_id") == batch_id).select("athlete", "metric").distinct()
+    series = changelog.current_rows(weeks.join(touched, ["athlete", "metric"], "left_semi"), ("athlete", "metric", "week_start"))
+    latest = weekly.latest_from_weekly(series, ("athlete",), params).select(*MONITOR_SCHEMA.fieldNames())
+    changelog.batch_writer(os.path.join(job_dir, "latest"))(latest, batch_id)
 
 
 def start_risk_monitor(
@@ -195,10 +119,10 @@ def start_risk_monitor(
 ):
     """Start the streaming risk monitor; returns the running query."""
     writer = (
-        risk_updates(read_feed(spark, landing_dir, schema), params)
+        weekly_updates(read_feed(spark, landing_dir, schema))
         .writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(job_dir, "checkpoint"))
-        .foreachBatch(changelog.batch_writer(os.path.join(job_dir, "latest")))
+        .foreachBatch(lambda changed, batch_id: fold_touched(spark, changed, batch_id, job_dir, params))
     )
     return (writer.trigger(availableNow=True) if once else writer).start()
 

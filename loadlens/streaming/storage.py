@@ -11,39 +11,9 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def has_folders(spark: SparkSession, path: str, prefix: str) -> bool:
     """Whether ``path`` holds at least one entry whose name starts with ``prefix``."""
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return False
     return any(s.getPath().getName().startswith(prefix) for s in fs.listStatus(p))
-
-
-def list_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
-    """Paths of the files directly under ``path`` whose names end with ``suffix``, sorted."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(str(s.getPath()) for s in fs.listStatus(p) if s.getPath().getName().endswith(suffix))
-
-
-def move(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename one file within the same file system, creating the target folder."""
-    fs, s = _fs_path(spark, src)
-    _, d = _fs_path(spark, dst)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
-
-
-def copy(spark: SparkSession, src: str, dst: str) -> None:
-    """Copy one file within the same file system."""
-    jvm = spark.sparkContext._jvm
-    fs, s = _fs_path(spark, src)
-    _, d = _fs_path(spark, dst)
-    jvm.org.apache.hadoop.fs.FileUtil.copy(fs, s, fs, d, False, spark.sparkContext._jsc.hadoopConfiguration())

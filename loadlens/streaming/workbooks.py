@@ -46,6 +46,21 @@ def _typed_with_flag(cells: DataFrame, uploads: DataFrame) -> DataFrame:
     return typed.join(flags, "row_id")
 
 
+def _not_ingested(spark: SparkSession, batch: DataFrame, batch_id: int, job_dir: str) -> DataFrame:
+    """Cells of ``batch`` that no earlier batch has stored.
+
+    Only workbooks in the register of ingested ones can have stored cells, so those of new workbooks
+    are not looked up. The rest of a workbook that comes in several files is still taken.
+    """
+    register, fresh = os.path.join(job_dir, INGESTED), batch.dropDuplicates(["row_id"])
+    if not storage.has_folders(spark, register, "batch_id="):
+        return fresh
+    earlier = F.col("batch_id") < batch_id
+    again = spark.read.parquet(register).where(earlier).join(batch.select("upload_id").distinct(), "upload_id", "left_semi")
+    stored = spark.read.parquet(os.path.join(job_dir, CELLS)).where(earlier).select("upload_id", "row_id")
+    return fresh.join(stored.join(again.select("upload_id").distinct(), "upload_id", "left_semi").select("row_id"), "row_id", "left_anti")
+
+
 def start_cells_job(
     spark: SparkSession,
     cells_landing: str,
@@ -58,7 +73,7 @@ def start_cells_job(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = f"batch_id={batch_id}"
-        batch.write.mode("overwrite").parquet(os.path.join(job_dir, CELLS, part))
+        _not_ingested(spark, batch, batch_id, job_dir).write.mode("overwrite").parquet(os.path.join(job_dir, CELLS, part))
         cells = spark.read.parquet(os.path.join(job_dir, CELLS, part))
         uploads = _known_uploads(spark, job_dir, uploads_schema)
         _typed_with_flag(cells, uploads).write.mode("overwrite").parquet(os.path.join(job_dir, TYPED, part))
@@ -69,7 +84,7 @@ def start_cells_job(
             os.path.join(job_dir, INGESTED, part)
         )
 
-    stream = spark.readStream.schema(cells_schema).option("maxFilesPerTrigger", 1).parquet(cells_landing)
+    stream = spark.readStream.schema(cells_schema).option("maxFilesPerTrigger", 8).option("recursiveFileLookup", "true").parquet(cells_landing)
     writer = stream.writeStream.option("checkpointLocation", os.path.join(job_dir, "cells_checkpoint")).foreachBatch(handle)
     return (writer.trigger(availableNow=True) if once else writer).start()
 
@@ -94,7 +109,7 @@ def start_uploads_job(
         uploads = _known_uploads(spark, job_dir, uploads_schema)
         _typed_with_flag(waiting, uploads).write.mode("overwrite").parquet(os.path.join(job_dir, RETYPED, part))
 
-    stream = spark.readStream.schema(uploads_schema).option("maxFilesPerTrigger", 1).parquet(uploads_landing)
+    stream = spark.readStream.schema(uploads_schema).option("maxFilesPerTrigger", 8).option("recursiveFileLookup", "true").parquet(uploads_landing)
     writer = stream.writeStream.option("checkpointLocation", os.path.join(job_dir, "uploads_checkpoint")).foreachBatch(handle)
     return (writer.trigger(availableNow=True) if once else writer).start()
 
