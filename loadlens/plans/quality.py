@@ -17,6 +17,7 @@ from loadlens.config import METRICS
 from loadlens.functions.dates import week_start
 from loadlens.functions.text import fold_text, normalize_shift, strip_edges
 from loadlens.operators import observations, weekly
+from loadlens.operators.names import one_letter_apart
 from loadlens.sources.sessions import SESSION_COLUMNS, dated_rows, unique_rows
 from loadlens.sources.tables import read_table
 
@@ -43,6 +44,19 @@ def athlete_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return groups.filter(F.size("spellings") >= 2)
 
 
+def misspelt_athletes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of folded athlete names that differ by one letter, with their rows and common squads."""
+    squads = read_table(spark, base_dir, "uploads").select("upload_id", "squad")
+    gps = read_table(spark, base_dir, "gps_rows").select(F.col("athlete").alias("spelling"), "squad")
+    sheet = read_table(spark, base_dir, "sheet_rows").join(squads, "upload_id", "left").select(F.col("atleta").alias("spelling"), "squad")
+    spelt = gps.unionByName(sheet).where("spelling IS NOT NULL").groupBy("spelling", "squad").agg(F.count(F.lit(1)).alias("n"))
+    folded = spelt.withColumn("name", fold_text(F.col("spelling"), collapse_inner=True)).where("name <> ''")
+    people = folded.groupBy("name").agg(F.sum("n").alias("n"), F.collect_set("squad").alias("squads"))
+    side = lambda k: people.select(F.col("name").alias(f"name_{k}"), F.col("n").alias(f"n_{k}"), F.col("squads").alias(f"squads_{k}"))
+    pairs = one_letter_apart(folded).join(side("a"), "name_a").join(side("b"), "name_b")
+    return pairs.select("name_a", "name_b", "n_a", "n_b", F.array_sort(F.array_intersect("squads_a", "squads_b")).alias("common_squads"))
+
+
 def _content_digest(rows: DataFrame, content: list[str]) -> F.Column:
     """SHA-256 over the content columns; NULLs are marked, and -0.0 and every NaN count as grouping counts them."""
     doubles = {f.name for f in rows.schema.fields if f.dataType.typeName() == "double"}
