@@ -120,9 +120,7 @@ def _describe(params: JoinParams, keys: np.ndarray, counts: np.ndarray):
                 second.append(int(words.mix(own).sum(dtype=U).view(np.int64)))
                 lead.append(leading(own).view(np.int64))
                 least.append(own[:params.early].view(np.int64))
-                bits = np.zeros(BITS, bool)
-                bits[own & U(BITS - 1)] = True
-                bitmap.append(np.packbits(bits).tobytes())
+                bitmap.append(_bitmap(own, BITS))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()), pa.array(digest, pa.int64()), pa.array(second, pa.int64()),
                  lists(lead), lists(least), pa.array(bitmap, pa.binary())],
@@ -132,33 +130,56 @@ def _describe(params: JoinParams, keys: np.ndarray, counts: np.ndarray):
 
 
 def _arrays(work: Workspace, docs: DataFrame, wanted: DataFrame, name: str, n: int) -> DataFrame:
-    """``doc_id, grams``: the sorted n-grams of the documents in ``wanted`` alone, as they take more room than the texts."""
+    """``doc_id, size, grams, wide`` of the documents in ``wanted`` alone, as they take more room than the texts.
+
+    ``grams`` are the sorted n-grams; ``wide`` is a bitmap with several bits for each, which tells long texts apart.
+    """
     def rows(batches):
         for batch in batches:
-            sets = [own.tobytes() for _, own in ngram_sets(batch.column(1), n)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "grams"])
+            sets = [own for _, own in ngram_sets(batch.column(1), n)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(x) for x in sets], pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary()), pa.array([_bitmap(x, 4 * len(x)) for x in sets], pa.binary())],
+                ["doc_id", "size", "grams", "wide"])
 
     ids = work.lookup(wanted.select("doc_id").distinct(), name)
-    return docs.join(ids, "doc_id", "left_semi").mapInArrow(rows, "doc_id long, grams binary")
+    return docs.join(ids, "doc_id", "left_semi").mapInArrow(rows, "doc_id long, size long, grams binary, wide binary")
 
 
-def _links(work: Workspace, docs: DataFrame, pairs: DataFrame, params: JoinParams) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar enough, by exact intersection."""
+def _bitmap(grams: np.ndarray, least: int) -> bytes:
+    """A bit for each n-gram's hash, in a power of two of :data:`BITS` and ``least`` bits or more."""
+    bits = np.zeros(1 << (max(BITS, least) - 1).bit_length(), bool)
+    bits[grams & U(len(bits) - 1)] = True
+    return np.packbits(bits).tobytes()
 
-    def decide(batches):
-        for batch in batches:
-            left, right = batch.column(2), batch.column(3)
-            keep = []
-            for x, y in zip(left, right):
-                keep.append(_similar(np.frombuffer(x.as_buffer(), U), np.frombuffer(y.as_buffer(), U), params.percent))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+def _links(work: Workspace, docs: DataFrame, pairs: DataFrame, params: JoinParams) -> DataFrame:
+    """The pairs ``a, b`` whose sets are similar enough: by wide bitmaps first, then by exact intersection."""
+
+    def decided(pairs: DataFrame, column: str, similar) -> DataFrame:
+        def rows(batches):
+            for batch in batches:
+                sides = ([np.frombuffer(x.as_buffer(), U) for x in batch.column(k)] for k in (2, 3))
+                keep = [similar(x, y, total) for x, y, total in zip(*sides, batch.column(4).to_pylist())]
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+        side = lambda key, name: arrays.select(F.col("doc_id").alias(key), F.col(column).alias(name), F.col("size").alias(f"{name}_size"))
+        both = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y", F.col("x_size") + F.col("y_size"))
+        return both.mapInArrow(rows, "a long, b long")
+
+    def possible(x: np.ndarray, y: np.ndarray, total: int) -> bool:
+        while len(x) != len(y):
+            x, y = (x, y) if len(x) > len(y) else (y, x)
+            x = x[:len(x) // 2] | x[len(x) // 2:]
+        differ = int(np.bitwise_count(x ^ y).sum())
+        return 100 * (total - differ) >= percent * (total + differ)
+
+    percent = params.percent
     pairs = work.lookup(pairs, "late-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    arrays = work.save(_arrays(work, docs, wanted, "late-documents", params.n), "late-arrays")
-    side = lambda key, name: arrays.select(F.col("doc_id").alias(key), F.col("grams").alias(name))
-    joined = pairs.join(side("a", "x"), "a").join(side("b", "y"), "b").select("a", "b", "x", "y")
-    return joined.mapInArrow(decide, "a long, b long")
+    arrays = work.save(_arrays(work, docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "late-documents", params.n), "late-arrays")
+    work.release()
+    near = work.lookup(decided(pairs, "wide", possible), "near-pairs")
+    work.release()
+    return decided(near, "grams", lambda x, y, _: _similar(x, y, percent))
 
 
 def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
@@ -262,12 +283,14 @@ def similar_documents(spark: SparkSession, docs: DataFrame, params: JoinParams =
         return grams.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1")
 
     shared = work.save(crowded("lead"), "shared")
+    work.release()
     bitmaps = heads.select("doc_id", "bitmap")
 
     # Similar sets mostly agree in their smallest hashes, so these connect nearly all there is to connect.
     early = work.lookup(_tiles(crowded("least").withColumn("component", F.col("doc_id")), params), "early-tiles")
-    arrays = _arrays(work, docs, early, "early-documents", params.n).join(bitmaps, "doc_id")
+    arrays = _arrays(work, docs, early, "early-documents", params.n).drop("size", "wide").join(bitmaps, "doc_id")
     first = work.save(_meet(arrays.join(early, "doc_id"), params.percent, True), "early-links")
+    work.release()
     linked = components(work, first, "early")
     placed = (
         shared.join(linked.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -276,6 +299,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, params: JoinParams =
     mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
     late = _tiles(placed.join(mixed, "gram", "left_semi"), params).join(bitmaps, "doc_id")
     second = work.save(_links(work, docs, _meet(late, params.percent, False), params), "late-links")
+    work.release("late-arrays", "shared")
     joined = components(work, first.union(second), "classes-linked").withColumnRenamed("node", "class")
     named = work.save(
         classes.join(joined, "class", "left").select(*same, F.coalesce("component", "class").alias("component")), "named")

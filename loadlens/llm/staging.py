@@ -9,6 +9,7 @@ them through :func:`create` and :func:`read`, which take any URI that
 from __future__ import annotations
 
 import contextlib
+import gc
 import os
 import tempfile
 import uuid
@@ -64,6 +65,18 @@ class Workspace:
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+    def release(self, *names: str) -> None:
+        """Free the disk of finished steps: the tables ``names``, which this run wrote, and shuffle files.
+
+        Spark deletes the files of a shuffle when the driver's JVM finds that nothing refers to it
+        any more, which may take half an hour if nobody asks.
+        """
+        for name in names:
+            self.drop(name)
+        gc.collect()
+        self.spark.sparkContext._jvm.System.gc()
+
+
 def _located(uri: str) -> tuple[fs.FileSystem, str]:
     if uri.startswith("file:/") and not uri.startswith("file://"):
         uri = "file://" + uri[len("file:"):]
