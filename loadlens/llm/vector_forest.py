@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +30,9 @@ class ForestParams:
     """
 
     cosine: float = 0.98
-    trees: int = 6
+    trees: int = 4
     leaf_rows: int = 1_000
-    overlap: float = 2.5
+    overlap: float = 1.5
     sampled_rows: int = 20_000
     seed: int = 5
 
@@ -76,25 +77,30 @@ def _leaves(tree, rows: np.ndarray, which: np.ndarray, spill: float):
         yield tree, which
 
 
-def _place(forest: list, spill: float):
-    """Each vector once for every leaf it is in, with the list of all its leaves."""
+def _place(forests: dict[int, tuple[list, float]]):
+    """Each vector once for every leaf it is in, with the list of all its leaves.
+
+    ``forests`` has the trees and their spill by the length of vectors; a length without trees is one leaf.
+    """
     def rows(batches):
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            units = _units(batch.column(3))
-            found = [(leaf, which) for tree in forest for leaf, which in _leaves(tree, units, np.arange(len(units)), spill)]
-            own: list[list[int]] = [[] for _ in units]
-            for leaf, which in found:
-                for k in which.tolist():
-                    own[k].append(leaf)
-            all_leaves = pa.array([np.array(sorted(x), "<i8").tobytes() for x in own], pa.binary())
-            vectors = pa.array([u.astype("<f8").tobytes() for u in units], pa.binary())
-            for leaf, which in found:
-                at = pa.array(which)
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(k).take(at) for k in range(3)), pa.array(np.full(len(which), leaf)), all_leaves.take(at), vectors.take(at)],
-                    ["vec_id", "copies", "label", "leaf", "leaves", "unit"])
+            lengths = pc.list_value_length(batch.column(3)).to_numpy()
+            for size in np.unique(lengths).tolist():
+                own = batch.take(pa.array(np.flatnonzero(lengths == size)))
+                units = _units(own.column(3))
+                forest, spill = forests.get(size, ([-size], 0.0))
+                found = [(leaf, which) for tree in forest for leaf, which in _leaves(tree, units, np.arange(len(units)), spill)]
+                reached: list[list[int]] = [[] for _ in units]
+                for leaf, which in found:
+                    for k in which.tolist():
+                        reached[k].append(leaf)
+                all_leaves = pa.array([np.array(sorted(x), "<i8").tobytes() for x in reached], pa.binary())
+                vectors = pa.array([u.astype("<f8").tobytes() for u in units], pa.binary())
+                for leaf, which in found:
+                    at = pa.array(which)
+                    yield pa.RecordBatch.from_arrays(
+                        [*(own.column(k).take(at) for k in range(3)), pa.array(np.full(len(which), leaf)), all_leaves.take(at), vectors.take(at)],
+                        ["vec_id", "copies", "label", "leaf", "leaves", "unit"])
 
     return rows
 
@@ -138,15 +144,14 @@ def link_vectors(spark: SparkSession, vectors: DataFrame, params: ForestParams =
     Vectors are compared if their labels are equal and not NULL. A vector that is NULL, zero,
     empty or has a NULL or non-finite component is linked with nothing. ``n_links`` counts other
     vectors, equal ones included; ``component_id`` is the smallest vector reachable by links.
-    Vectors of a length other than the most frequent one are linked with nothing either.
+    Vectors of different lengths are never linked.
     """
     work = Workspace(spark, "vector-forest")
     values = F.transform("embedding", lambda v: v.cast("double"))
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("long").alias("label"), values.alias("embedding"))
     sound = F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("embedding", lambda v: v != 0)
     valid = rows.where(F.col("label").isNotNull() & F.col("vec_id").isNotNull() & sound)
-    usual = valid.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    valid = valid.where(F.size("embedding") == (usual.n if usual else 0)).withColumn("digest", F.struct(F.xxhash64("embedding"), F.hash("embedding")))
+    valid = valid.withColumn("digest", F.struct(F.xxhash64("embedding"), F.hash("embedding")))
     same = ["label", "digest"]
     heads = work.save(
         valid.groupBy(*same).agg(F.min("vec_id").alias("head"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")), "heads")
@@ -154,15 +159,14 @@ def link_vectors(spark: SparkSession, vectors: DataFrame, params: ForestParams =
     share = min(1.0, params.sampled_rows / max(1, total))
     sample = heads.where(F.pmod(F.xxhash64("head"), F.lit(1_000_000)) < int(1_000_000 * share)).orderBy("head").select("embedding").toPandas()
     names: list[int] = []
-    forest, spill = [], 0.0
-    if len(sample):
-        units = _units(pa.array(sample["embedding"]))
-        spill = params.overlap / 2 * float(np.sqrt((2 - 2 * params.cosine) / units.shape[1]))
-        draw = np.random.Generator(np.random.PCG64(params.seed))
-        forest = [_grow(units, params.leaf_rows * share, spill, draw, names) for _ in range(params.trees)]
+    forests, draw = {}, np.random.Generator(np.random.PCG64(params.seed))
+    for size, own in sorted(sample.groupby(sample["embedding"].map(len))):
+        units = _units(pa.array(own["embedding"]))
+        spill = params.overlap / 2 * float(np.sqrt((2 - 2 * params.cosine) / size))
+        forests[size] = [_grow(units, params.leaf_rows * share, spill, draw, names) for _ in range(params.trees)], spill
 
     placed = heads.select(F.col("head").alias("vec_id"), "copies", "label", "embedding").mapInArrow(
-        _place(forest or [0], spill), "vec_id long, copies long, label long, leaf long, leaves binary, unit binary")
+        _place(forests), "vec_id long, copies long, label long, leaf long, leaves binary, unit binary")
     tile = ["label", "leaf", "low", "high"]
 
     def compare(batches):
@@ -171,6 +175,7 @@ def link_vectors(spark: SparkSession, vectors: DataFrame, params: ForestParams =
 
     pairs = tiles.in_order(tiles.pair_up(work.save(placed, "placed"), ["label", "leaf"], "vec_id", 2_048), tile)
     found = work.save(pairs.mapInArrow(compare, "vec_id long, links long, near long"), "links")
+    work.release("placed")
     joined = components(work, found.select(F.col("vec_id").alias("a"), F.col("near").alias("b")), "vectors")
     linked = (
         heads.select("head", "copies", *same).join(found.groupBy(F.col("vec_id").alias("head")).agg(F.sum("links").alias("links")), "head", "left")
