@@ -27,9 +27,10 @@ def final_messages(events: DataFrame) -> DataFrame:
     """``conv_id, message, role, text`` from ``conv_id, seq, message, kind, role, text``.
 
     Repeated events count once. A NULL text is empty; the role is that of the message's first
-    event that has one, else empty. An unknown kind counts as a ``delta``.
+    event that has one, else empty. An unknown kind counts as a ``delta``. Events
+    without a ``seq`` come first.
     """
-    event = F.struct("seq", F.col("kind").isin("edit", "regenerate").alias("anew"), F.coalesce("text", F.lit("")).alias("text"), "role")
+    event = F.struct(F.coalesce("seq", F.lit(-(2**63))).alias("seq"), F.col("kind").isin("edit", "regenerate").alias("anew"), F.coalesce("text", F.lit("")).alias("text"), "role")
     log = events.groupBy("conv_id", "message").agg(F.array_sort(F.collect_set(event)).alias("log"))
     anew = F.coalesce(F.array_max(F.transform(F.filter("log", lambda e: e["anew"]), lambda e: e["seq"])), F.lit(-(2**63)))
     kept = F.filter("log", lambda e: F.coalesce(e["seq"] >= F.col("anew"), F.lit(False)))

@@ -25,6 +25,8 @@ from loadlens.llm.staging import expect_long_texts
 U = np.uint64
 #: Runs of ASCII letters and non-ASCII characters.
 LETTERS = words.byte_classes(bytes(b for b in range(128) if not chr(b).isalpha()))
+#: Longer runs, as in languages written without spaces, are read in parts of so many bytes.
+LONGEST = 40
 UNKNOWN = "und"
 #: Stands for a word's start, as the first byte of a piece that begins words.
 START = b"\x01"
@@ -148,7 +150,7 @@ def _expected(matrices: list, keys: np.ndarray, chance: np.ndarray, longest: int
 def fit_languages(docs: DataFrame, params: LanguageParams = LanguageParams()) -> LanguageModel:
     """A model of every ``lang`` in ``docs`` (``doc_id, text, lang``); rows without text or lang teach nothing.
 
-    Rows are sampled by a hash of ``doc_id``. Words of over 40 bytes are not learned from.
+    Rows are sampled by a hash of ``doc_id``.
     """
     expect_long_texts(docs.sparkSession)
     keys, longest = _pieces(params.vocabulary)
@@ -163,7 +165,7 @@ def fit_languages(docs: DataFrame, params: LanguageParams = LanguageParams()) ->
         for batch in batches:
             langs = np.array(batch.column(1).to_pylist(), object)
             for first, data, offsets in words.slices(batch.column(0)):
-                found = words.split(data, offsets, LETTERS)
+                found = words.split(data, offsets, LETTERS, longest=LONGEST)
                 lang = np.repeat(langs[first:first + len(offsets) - 1], np.diff(found.bounds))
                 for name in set(lang.tolist()):
                     own = np.flatnonzero(lang == name)
@@ -171,7 +173,7 @@ def fit_languages(docs: DataFrame, params: LanguageParams = LanguageParams()) ->
                     texts = [found.text(k) for k in own[at]]
                     yield pa.RecordBatch.from_arrays([pa.array([name] * len(at)), pa.array(texts, pa.binary()), pa.array(n)], ["lang", "word", "n"])
 
-    seen = sample.mapInArrow(counts, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")).where("length(word) <= 40").toPandas()
+    seen = sample.mapInArrow(counts, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(set(seen["lang"]))
     chances = np.zeros((len(keys), len(languages)))
     for k, lang in enumerate(languages):
@@ -213,7 +215,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             texts = batch.column(batch.schema.get_field_index("text"))
             best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
             for first, data, offsets in words.slices(texts) if model.languages else ():
-                found = words.split(data, offsets, LETTERS)
+                found = words.split(data, offsets, LETTERS, longest=LONGEST)
 
                 def chance(which):
                     out = np.zeros((len(which), len(model.languages)))

@@ -19,8 +19,8 @@ from loadlens.llm import words
 from loadlens.llm.staging import Workspace
 
 U = np.uint64
-#: Positions left free after each document, so that no match reaches from one into the next.
-GAP = 32
+#: Positions left free after each document. Matches reach less than half of it, so none goes from one document into the next.
+GAP = 1024
 SEGMENT_BYTES = 1 << 20
 #: Bytes of phrases that are searched for in one pass over the index.
 PASS_BYTES = 16 << 20
@@ -122,7 +122,11 @@ def _matches(wanted: Phrases, slop: int):
                 item = wanted.item[np.repeat(first[phrase], many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)]
                 at, length = np.repeat(at, many), np.repeat(wanted.length[phrase], many)
                 starts = bounds[:-1] + GAP * np.arange(len(bounds) - 1)
-                doc = np.searchsorted(starts, at, "right") - 1
+                # Words that are out of place can put a match's start just before the document.
+                doc = np.searchsorted(starts - GAP // 2, at, "right") - 1
+                end = np.minimum(at - starts[doc] + length, np.diff(bounds)[doc])
+                at = np.maximum(at, starts[doc])
+                length = end - (at - starts[doc])
                 order = np.lexsort([at, item, doc])
                 found: list[list[dict]] = [[] for _ in starts]
                 for d, i, start, n in zip(doc[order].tolist(), item[order].tolist(), (at - starts[doc])[order].tolist(), length[order].tolist()):
@@ -132,39 +136,41 @@ def _matches(wanted: Phrases, slop: int):
                     else:
                         runs.append({"item_id": i, "start": start, "length": n})
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(docs[0], mask=docs[1] == 0), pa.array(np.diff(bounds).astype(np.int64)),
+                    pa.array(np.full(len(starts), segment["segment"])), pa.array(np.arange(len(starts))), pa.array(docs[0], mask=docs[1] == 0), pa.array(np.diff(bounds).astype(np.int64)),
                     pa.array(found, pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int32()), ("length", pa.int32())]))),
-                ], ["doc_id", "n_words", "matches"])
+                ], ["segment", "place", "doc_id", "n_words", "matches"])
 
     return rows
 
 
-def find_phrases(spark: SparkSession, docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
+def find_phrases(spark: SparkSession, docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, pass_bytes: int = PASS_BYTES) -> DataFrame:
     """``doc_id, n_words, matches`` for every row of ``docs``: where runs of ``window`` words of ``items`` occur in it.
 
     ``items`` has ``item_id`` and ``text``. An item of fewer words is one phrase; one without
     words, a NULL text or a NULL ``item_id`` matches nothing. A match is an item, the first
-    matching word and the number of words, overlapping matches merged. With ``slop`` (below 32),
+    matching word and the number of words, overlapping matches merged. With ``slop``,
     words may stand that far from their place beside the rarest one: a proximity search. Texts
-    without words have no matches.
+    without words have no matches. Rows that repeat a ``doc_id`` each give a row.
     """
-    if not 0 <= slop < GAP:
-        raise ValueError(f"slop must be from 0 to {GAP - 1}")
+    if slop < 0 or window < 1 or window + slop >= GAP // 2:
+        raise ValueError(f"window and slop must be below {GAP // 2} together")
     work = Workspace(spark, "phrase-index")
-    index = work.save(build_index(docs), "segments")
+    index = work.save(build_index(docs).withColumn("segment", F.monotonically_increasing_id()), "segments")
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
-    passes = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PASS_BYTES))
+    passes = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // pass_bytes))
     found = []
     for k in range(passes):
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).toPandas()
         wanted = phrases(pa.array(own["text"], pa.string()), own["item_id"].to_numpy(np.int64), window)
-        found.append(index.mapInArrow(_matches(wanted, slop), f"doc_id long, n_words long, matches {MATCH}"))
+        found.append(index.mapInArrow(_matches(wanted, slop), f"segment long, place long, doc_id long, n_words long, matches {MATCH}"))
     if passes == 1:
-        return found[0]
+        return found[0].select("doc_id", "n_words", "matches")
     every = found[0]
     for more in found[1:]:
         every = every.union(more)
-    return every.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("matches")).alias("matches"))
+    return every.groupBy("segment", "place").agg(
+        F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("matches"))).alias("matches")
+    ).select("doc_id", "n_words", "matches")
 
 
 def covered(matches: Column) -> Column:

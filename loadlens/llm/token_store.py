@@ -115,13 +115,14 @@ def decode_block(coded: bytes, count: int, marks: list[tuple[int, int]], table:
 class ChunkIds(dict):
     """Ids of the runs between ASCII white space, as bytes.
 
-    The tokenizer never joins text across white space, so a text's ids are those of its runs in
-    a row. The first ``limit`` different runs are kept. Where the tokenizer lower-cases words and
+    If the tokenizer never joins text across white space, as a probe shows, a text's ids are those of
+    its runs in a row; else whole texts are encoded. The first ``limit`` different runs are kept. Where the tokenizer lower-cases words and
     parts them from marks, as shown by a few probes, ASCII words go straight to its model.
     """
 
     PLAIN = re.compile(rb"([A-Za-z]+)([.,]?)")
     PROBES = (b"word", b"Word,", b"CAPITALS.", b"x", b"Unhyphenatedly,")
+    SPACED = b"two words\n\tand  more "
 
     def __init__(self, path: str, limit: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -135,6 +136,7 @@ class ChunkIds(dict):
         self.plain = True
         self.plain = all(self[run] == self._whole(run) for run in self.PROBES)
         self.clear()
+        self.apart = self._whole(self.SPACED) == b"".join(map(self.__getitem__, self.SPACED.split()))
 
     def _whole(self, run: bytes) -> bytes:
         return np.array(self.tokenizer.encode(run.decode(), add_special_tokens=False).ids, self.kind).tobytes()
@@ -154,7 +156,7 @@ class ChunkIds(dict):
         return ids
 
     def encode(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+        return b"".join(map(self.__getitem__, text.split())) if self.apart else self._whole(text)
 
 
 @functools.lru_cache(maxsize=1)

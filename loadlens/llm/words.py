@@ -78,8 +78,26 @@ class Words:
         return self.data[self.starts[k]:self.ends[k]].tobytes()
 
 
-def split(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, lower: bool = True) -> Words:
-    """Words of the texts ``data[offsets[i]:offsets[i + 1]]``; ``lower`` turns A-Z into a-z first."""
+def _shorter(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words of over ``longest`` bytes cut into parts of that length or up to 3 bytes less, between characters."""
+    parts = -(-(ends - starts) // (longest - 3))
+    if (parts <= 1).all():
+        return starts, ends
+    within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    cuts = np.repeat(starts, parts) + within * (longest - 3)
+    for _ in range(3):
+        cuts -= ((data[cuts] & 0xC0) == 0x80) & (within > 0)
+    last = np.append(within[1:] == 0, True)
+    stops = np.append(cuts[1:], 0)
+    stops[last] = ends
+    return cuts, stops
+
+
+def split(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, lower: bool = True, longest: int | None = None) -> Words:
+    """Words of the texts ``data[offsets[i]:offsets[i + 1]]``; ``lower`` turns A-Z into a-z first.
+
+    With ``longest``, longer words are cut into parts of at most so many bytes.
+    """
     kind = classes[data]
     if lower:
         data = _LOWER[data]
@@ -89,6 +107,8 @@ def split(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray, lower: boo
     cuts = np.flatnonzero(edge)
     inside = kind[cuts[:-1]] != 0 if len(data) else np.zeros(0, bool)
     starts, ends = cuts[:-1][inside], cuts[1:][inside]
+    if longest:
+        starts, ends = _shorter(data, starts, ends, longest)
     powers = powers_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, U)
     np.cumsum(CODES[data] * powers.up[:len(data)], out=sums[1:])

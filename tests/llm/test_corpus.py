@@ -242,3 +242,62 @@ def test_empty_tables(spark, documents, tokenizers):
         web_archive.read_archives(spark, web_archive.write_archives(spark, pages, Workspace(spark, "test").path)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_languages_without_spaces(spark, documents):
+    draw = random.Random(8)
+    chinese = ["".join(draw.choice("的一是不了人我在有他这中大来上个国") for _ in range(90)) for _ in range(60)]
+    english = [" ".join(draw.choice("the of and to in is that it was for".split()) for _ in range(40)) for _ in range(60)]
+    docs = documents([*chinese, *english], lang=["zh"] * 60 + ["en"] * 60)
+    found = language.identify_language(docs, language.fit_languages(docs)).collect()
+    assert all(r.lang_pred == r.lang for r in found)
+
+
+def test_long_words_are_cut_between_characters():
+    from loadlens.llm import words
+
+    text = ("中é" * 50 + " short " + "x" * 100).encode()
+    found = words.split(np.frombuffer(text, np.uint8), np.array([0, len(text)]), words.SPACED, longest=40)
+    parts = [found.text(k) for k in range(len(found.starts))]
+    assert b"".join(parts) == text.replace(b" ", b"") and max(map(len, parts)) <= 40 and all(p.decode() for p in parts) and b"short" in parts
+
+
+def test_vectors_of_two_lengths(spark):
+    rows = [(k, [1.0, 0.0, float(k % 2)], 1) for k in range(6)] + [(10 + k, [1.0, 0.5], 1) for k in range(3)] + [(20, [1.0], 1), (21, [2.0], 1)]
+    found = vector_forest.link_vectors(spark, spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {r.vec_id: (r.component_id, r.n_links) for r in found.collect()} == (
+        {k: (k % 2, 2) for k in range(6)} | {10 + k: (10, 2) for k in range(3)} | {20: (20, 1), 21: (20, 1)})
+
+
+@pytest.mark.parametrize("slop", [0, 3])
+def test_phrases_in_several_passes(spark, slop):
+    draw = random.Random(9)
+    docs = [(k // 2 if k % 5 else None, sentence(draw, 30)) for k in range(20)]
+    items = [(k, " ".join(docs[k][1].split()[5:17])) for k in range(10)]
+    frames = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    plain = lambda found: sorted((repr(r.doc_id), r.n_words, sorted(map(tuple, r.matches))) for r in found.collect())
+    once, several = (plain(phrase_index.find_phrases(spark, *frames, slop=slop, pass_bytes=size)) for size in (1 << 20, 100))
+    assert once == several and len(once) == 20
+
+
+def test_proximity_stays_in_its_document(spark, documents):
+    docs = documents(["x y z", "b a c d tail", "front a b", "c d"])
+    items = spark.createDataFrame([(7, "a b c d")], "item_id long, text string")
+    found = {r.doc_id: [tuple(m) for m in r.matches] for r in phrase_index.find_phrases(spark, docs, items, window=4, slop=2).collect()}
+    assert [k for k in found if found[k]] == [1]
+    item, start, length = found[1][0]
+    assert item == 7 and start >= 0 and start + length <= 5
+
+
+def test_events_without_a_number_come_first(spark):
+    events = [(1, None, 1, "delta", "user", "a"), (1, 5, 1, "delta", None, "b"), (2, None, 1, "delta", "user", "gone"), (2, 3, 1, "edit", None, "new")]
+    found = chat_log.final_messages(spark.createDataFrame(events, "conv_id long, seq long, message long, kind string, role string, text string"))
+    assert {r.conv_id: r.text for r in found.collect()} == {1: "ab", 2: "new"}
+
+
+def test_tokenizers_that_join_across_spaces(tokenizers):
+    from tokenizers import Tokenizer
+
+    path = f"{tokenizers}/byte_bpe_50k.json"
+    known, tokenizer, text = token_store.ChunkIds(path), Tokenizer.from_file(path), "Two words,  and\n more"
+    assert np.frombuffer(known.encode(text.encode()), known.kind).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
