@@ -58,15 +58,12 @@ def misspelt_athletes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _content_digest(rows: DataFrame, content: list[str]) -> F.Column:
-    """SHA-256 over the content columns; NULLs are marked, and -0.0 and every NaN count as grouping counts them."""
+    """128 bits over the content columns; -0.0 counts as 0, every NaN is the same, and NULL differs from any value."""
     doubles = {f.name for f in rows.schema.fields if f.dataType.typeName() == "double"}
-
-    def part(c: str) -> F.Column:
-        text = (F.col(c) + F.lit(0.0) if c in doubles else F.col(c)).cast("string")
-        # The length keeps neighbouring values apart.
-        return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-"))
-
-    return F.sha2(F.concat(*[part(c) for c in content]), 256)
+    values = [F.col(c) + F.lit(0.0) if c in doubles else F.col(c) for c in content]
+    # Hashes skip NULLs, so which columns are NULL is hashed as well.
+    missing = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in content])
+    return F.struct(F.xxhash64(missing, *values).alias("a"), F.xxhash64(*reversed(values), missing).alias("b"))
 
 
 def duplicate_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
