@@ -14,7 +14,7 @@ from loadlens.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones have; those without letters go."""
+    """Documents that can be given one of the labelled languages; those without letters go."""
     model = language.fit_languages(docs.where(~held_out()))
     return language.identify_language(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
