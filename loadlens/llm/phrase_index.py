@@ -114,7 +114,7 @@ def _matches(wanted: Phrases, slop: int):
 
     def rows(batches):
         for batch in batches:
-            for segment in batch.to_pylist():
+            for segment in (batch.slice(k, 1).to_pylist()[0] for k in range(batch.num_rows)):
                 docs = np.frombuffer(segment["docs"], "<i8").reshape(2, -1)
                 bounds, ends, positions = (np.frombuffer(segment[c], "<i4") for c in ("bounds", "ends", "positions"))
                 phrase, at = _search(np.frombuffer(segment["terms"], "<u8"), ends, positions, wanted, slop)

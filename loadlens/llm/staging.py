@@ -30,8 +30,9 @@ def shared_root(spark: SparkSession) -> str:
     return f"file://{tempfile.mkdtemp(prefix='corpus-')}"
 
 
-def expect_long_texts(spark: SparkSession, rows: int = 1_000) -> None:
-    """Let Python workers get at most ``rows`` texts at once, which bounds their memory."""
+def expect_long_texts(spark: SparkSession, rows: int = 1_000, megabytes: int = 4) -> None:
+    """Let Python workers get at most ``rows`` rows and about ``megabytes`` at once, which bounds their memory and the executor's."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", f"{megabytes}m")
     if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > rows:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
 
