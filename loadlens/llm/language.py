@@ -8,7 +8,6 @@ fitted by expectation maximisation on a bounded sample of labelled texts.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import os
 from dataclasses import dataclass
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.llm import words
-from loadlens.llm.staging import expect_long_texts
+from loadlens.llm.staging import expect_long_texts, kept
 
 U = np.uint64
 #: Runs of ASCII letters and non-ASCII characters.
@@ -158,8 +157,8 @@ def fit_languages(docs: DataFrame, params: LanguageParams = LanguageParams()) ->
     share = {r["lang"]: min(1.0, params.sampled_rows / r["count"]) for r in docs.groupBy("lang").count().collect()}
     if not share:
         return LanguageModel([], keys, np.zeros((len(keys), 0)), longest)
-    kept = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col("lang")]
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < kept * 1_000_000).select("text", "lang")
+    wanted = F.create_map(*[F.lit(x) for pair in share.items() for x in pair])[F.col("lang")]
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < wanted * 1_000_000).select("text", "lang")
 
     def counts(batches):
         for batch in batches:
@@ -192,12 +191,6 @@ def fit_languages(docs: DataFrame, params: LanguageParams = LanguageParams()) ->
     return LanguageModel(languages, keys, chances, longest)
 
 
-@functools.lru_cache(maxsize=1)
-def _known_words(model: str, languages: int) -> words.Slots:
-    """One cache for all tasks of a worker process that use the model."""
-    return words.Slots(languages, bits=19, dtype=np.float64)
-
-
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, the probability of that language among the model's.
 
@@ -210,7 +203,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     name = hashlib.sha256(model.chances.tobytes()).hexdigest()
 
     def rows(batches):
-        cache = _known_words(name, len(model.languages))
+        cache = kept(("word languages", name), lambda: words.Slots(len(model.languages), bits=19, dtype=np.float64))
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
             best, score = np.full(len(texts), len(model.languages)), np.zeros(len(texts))

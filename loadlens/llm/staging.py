@@ -13,7 +13,7 @@ import gc
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,20 @@ def expect_long_texts(spark: SparkSession, rows: int = 1_000, megabytes: int = 4
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
 
 
+_kept: dict[tuple, object] = {}
+
+
+def kept(key: tuple, make: Callable[[], object]):
+    """What ``make`` gives, kept by this worker process for later tasks that ask for the same ``key``.
+
+    Workers outlive the operators that they work for, so the next operator's takes its place.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 class Workspace:
     """Tables and files of one run, in a new folder of their own."""
 

@@ -16,7 +16,6 @@ All numbers are little-endian.
 
 from __future__ import annotations
 
-import functools
 import json
 import os
 import re
@@ -159,17 +158,11 @@ class ChunkIds(dict):
         return b"".join(map(self.__getitem__, text.split())) if self.apart else self._whole(text)
 
 
-@functools.lru_cache(maxsize=1)
-def _chunk_ids(path: str) -> ChunkIds:
-    """One for all tasks of a worker process, so that later ones find most runs known."""
-    return ChunkIds(path)
-
-
 def _tokenize(tokenizer: str, end_id: int, folder: str):
     """Writes each partition's ids and document index; gives a row for each partition."""
 
     def rows(batches):
-        runs, part = _chunk_ids(tokenizer), TaskContext.get().partitionId()
+        runs, part = staging.kept(("token ids", tokenizer), lambda: ChunkIds(tokenizer)), TaskContext.get().partitionId()
         end, docs, counts = np.array([end_id], runs.kind).tobytes(), [], []
         with staging.create(f"{folder}/{part:06d}.ids") as file, pa.CompressedOutputStream(file, "zstd") as out:
             for batch in batches:
