@@ -13,6 +13,7 @@ import functools
 import hashlib
 import os
 import pickle
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -55,6 +56,10 @@ class Vocabularies:
             return bytes([int(self.second.id_to_piece(k)[3:-1], 16)])
         return b"" if self.second.is_control(k) else self.second.id_to_piece(k).replace("▁", " ").encode()
 
+    def coded(self, links: np.ndarray) -> np.ndarray:
+        """Pairs of ids as one number each."""
+        return (links[:, 0] * len(self.bytes_b) + links[:, 1]).astype(self.code)
+
     def encode(self, first: list[bytes], second: list[bytes]) -> Iterator[tuple[list[int], list[int]] | None]:
         """Ids of two parts of each text, which start with a space or are empty; None if they don't stand for the same bytes."""
         a = self.first.encode_batch_fast([x.decode("utf-8", "replace") for x in first], add_special_tokens=False)
@@ -110,8 +115,8 @@ def _written(size: int) -> np.ndarray:
     return np.array([f"{k}{end}" for end in ",|;" for k in range(size)], object)
 
 
-def closed(tokens: Tokens) -> Groups:
-    """The groups of tokens that begin and end together."""
+def _laid_out(tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For tokens that begin and end together: their ids as text in the order of the groups, the overlaps, and where these end."""
     a_ends, b_ends = tokens.a_ends, tokens.b_ends
     ends = np.union1d(a_ends, b_ends)
     # Between two ends, whichever vocabulary they belong to, just one token of each lies, and no other place shows the same two.
@@ -120,9 +125,15 @@ def closed(tokens: Tokens) -> Groups:
     side = np.concatenate([2 * np.searchsorted(places, a_ends), 2 * np.searchsorted(places, b_ends) + 1])
     order = np.argsort(side, kind="stable")
     side, ids = side[order], np.concatenate([tokens.a, tokens.b])[order]
-    size = 1 << 17 if not len(ids) or ids.max() < 1 << 17 else int(ids.max()) + 1
+    size = 1 << max(17, int(ids.max(initial=0)).bit_length())
     last = np.append(side[1:] != side[:-1], True)[:len(side)]
-    return Groups(len(a_ends), len(b_ends), "".join(_written(size)[ids + size * np.where(last, 1 + side % 2, 0)].tolist()), links)
+    return _written(size)[ids + size * np.where(last, 1 + side % 2, 0)], links, ends
+
+
+def closed(tokens: Tokens) -> Groups:
+    """The groups of tokens that begin and end together."""
+    text, links, _ = _laid_out(tokens)
+    return Groups(len(tokens.a), len(tokens.b), "".join(text.tolist()), links)
 
 
 @dataclass
@@ -201,15 +212,66 @@ def _portions(rows: list[tuple]) -> Iterator[list[tuple]]:
         yield own
 
 
+class Runs:
+    """Groups of whole texts, put together from those of their runs.
+
+    A run ends before a space between two visible ASCII characters, where both vocabularies always end
+    a token. The first ``limit`` different runs are kept.
+    """
+
+    CUT = re.compile(rb"(?<=[!-~]) (?=[!-~])")
+
+    def __init__(self, known: Vocabularies, limit: int = 250_000):
+        self.known, self.limit, self.kept = known, limit, {}
+
+    def _aligned(self, runs: list[bytes]) -> Iterator[tuple[int, int, str, bytes] | None]:
+        spaced = [b" " + run for run in runs]
+        ids = list(self.known.encode(spaced, spaced))
+        sides = []
+        for side, sizes in ((0, self.known.sizes_a), (1, self.known.sizes_b)):
+            own = np.array([i for x in ids if x for i in x[side]], np.int64)
+            sides += [own, np.cumsum(sizes[own])]
+        text, links, ends = _laid_out(Tokens(*sides))
+        codes, text, at, first, end = self.known.coded(links), text.tolist(), 0, 0, 0
+        stops = iter(np.searchsorted(ends, np.cumsum([len(x) for x, y in zip(spaced, ids) if y]), "right").tolist())
+        for x in ids:
+            if x is None:
+                yield None
+                continue
+            n, stop = len(x[0]) + len(x[1]), next(stops)
+            yield len(x[0]), len(x[1]), "".join(text[at:at + n]), codes[first:stop].tobytes()
+            at, first = at + n, stop
+
+    def groups(self, texts: list[bytes]) -> list[tuple[int, int, str, bytes]]:
+        """Numbers of tokens, groups and coded overlaps of each text."""
+        cut = [self.CUT.split(text) if text else [] for text in texts]
+        new = list({run for runs in cut for run in runs if run not in self.kept})
+        self.kept.update(zip(new, self._aligned(new)))
+        found = []
+        for runs in cut:
+            parts = [self.kept[run] for run in runs]
+            a, b, text, links = zip(*parts) if parts and None not in parts else ((), (), (), ())
+            found.append((sum(a), sum(b), "".join(text), b"".join(links)))
+        for run in new if len(self.kept) > self.limit else ():
+            del self.kept[run]
+        return found
+
+
+@functools.lru_cache(maxsize=1)
+def _runs(known: Vocabularies) -> Runs:
+    return Runs(known)
+
+
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links binary"
 
 
-def _rows(known: Vocabularies, ids: list, found: list[Groups]) -> pa.RecordBatch:
-    """A row of :data:`ALIGNED` for each text; a link is one number."""
-    links = [(g.links[:, 0] * len(known.bytes_b) + g.links[:, 1]).astype(known.code).tobytes() for g in found]
+def _rows(known: Vocabularies, ids: list, found: list[tuple[int, int, str, bytes]]) -> pa.RecordBatch:
+    """A row of :data:`ALIGNED` for each text."""
+    width = known.code.itemsize
     return pa.RecordBatch.from_arrays([
-        pa.array(ids, pa.int64()), pa.array([g.n_a for g in found]), pa.array([g.n_b for g in found]), pa.array([g.n_a + g.n_b - len(g.links) for g in found]),
-        pa.array([hashlib.sha256(g.text[:-1].encode()).hexdigest() if g.text else "" for g in found]), pa.array(links, pa.binary())],
+        pa.array(ids, pa.int64()), pa.array([a for a, *_ in found], pa.int64()), pa.array([b for _, b, *_ in found], pa.int64()),
+        pa.array([a + b - len(links) // width for a, b, _, links in found], pa.int64()),
+        pa.array([hashlib.sha256(text[:-1].encode()).hexdigest() if text else "" for _, _, text, _ in found]), pa.array([x[3] for x in found], pa.binary())],
         ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
 
@@ -218,9 +280,7 @@ def _short(files: tuple[str, str]):
         known = vocabularies(*files)
         for batch in batches:
             for own in _portions([(i, x or b"") for i, x in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]):
-                texts = [b" " + text if text else b"" for _, text in own]
-                tokens = _tokens(known, [(0, text, 0, text) for text in texts])
-                yield _rows(known, [i for i, _ in own], [closed(t) if t else NO_GROUPS for t in tokens])
+                yield _rows(known, [i for i, _ in own], _runs(known).groups([text for _, text in own]))
 
     return rows
 
@@ -252,7 +312,8 @@ def _long(work: Workspace, docs: DataFrame, files: tuple[str, str], size: int) -
         known = vocabularies(*files)
         for batch in batches:
             found = [pickle.loads(x) for x in batch.column(1).to_pylist()]
-            yield _rows(known, batch.column(0).to_pylist(), [f.whole() if f else NO_GROUPS for f in found])
+            whole = [f.whole() if f else NO_GROUPS for f in found]
+            yield _rows(known, batch.column(0).to_pylist(), [(g.n_a, g.n_b, g.text, known.coded(g.links).tobytes()) for g in whole])
 
     schema = pa.schema([("row", pa.string()), ("doc_id", pa.int64()), ("part", pa.int64()), ("at_a", pa.int64()), ("a", pa.binary()), ("at_b", pa.int64()), ("b", pa.binary())])
     parts = work.save(docs.mapInArrow(cut, "row string, doc_id long, part long, at_a long, a binary, at_b long, b binary"), "pieces")
