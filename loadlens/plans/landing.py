@@ -70,6 +70,14 @@ def merged_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return _stored(merged, path)
 
 
+def corrected_workbook_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Workbook sessions in one landed table, each as its newest workbook has it."""
+    path = new_job_dir(spark, "corrected-sessions")
+    kept = workbook_sessions.newest_workbooks(workbooks.ingest_workbooks(spark, base_dir), read_table(spark, base_dir, "uploads"))
+    write_sessions(kept, path)
+    return _stored(kept, path)
+
+
 def acr_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """The landed weekly series of every eligible athlete, with averages and ratio."""
     return land_acr_series(spark, base_dir, new_job_dir(spark, "weekly"))

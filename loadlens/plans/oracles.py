@@ -15,6 +15,7 @@ SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 # Common table expressions available to every statement, in dependency order.
 FRAGMENTS: tuple[tuple[str, str], ...] = (
     ("sessions", "session_rows"),
+    ("persons", "folded_persons"),
     ("observations", "session_observations"),
     ("weeks", "athlete_weeks"),
     ("acr", "athlete_acr"),

@@ -18,7 +18,7 @@ from loadlens.functions.dates import week_start
 from loadlens.functions.text import fold_text, normalize_shift, strip_edges
 from loadlens.operators import observations, weekly
 from loadlens.operators.names import one_letter_apart
-from loadlens.sources.sessions import SESSION_COLUMNS, dated_rows, unique_rows
+from loadlens.sources.sessions import SESSION_COLUMNS, content_digest, dated_rows, unique_rows
 from loadlens.sources.tables import read_table
 
 # Earliest plausible session date and the tolerance after arrival.
@@ -57,15 +57,6 @@ def misspelt_athletes(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.select("name_a", "name_b", "n_a", "n_b", F.array_sort(F.array_intersect("squads_a", "squads_b")).alias("common_squads"))
 
 
-def _content_digest(rows: DataFrame, content: list[str]) -> F.Column:
-    """128 bits over the content columns; -0.0 counts as 0, every NaN is the same, and NULL differs from any value."""
-    doubles = {f.name for f in rows.schema.fields if f.dataType.typeName() == "double"}
-    values = [F.col(c) + F.lit(0.0) if c in doubles else F.col(c) for c in content]
-    # Hashes skip NULLs, so which columns are NULL is hashed as well.
-    missing = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in content])
-    return F.struct(F.xxhash64(missing, *values).alias("a"), F.xxhash64(*reversed(values), missing).alias("b"))
-
-
 def duplicate_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of export rows with identical content (ids, upload and arrival aside).
 
@@ -74,7 +65,7 @@ def duplicate_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     gps = read_table(spark, base_dir, "gps_rows")
     content = [c for c in gps.columns if c not in ("row_id", "upload_id", "received_at")]
-    groups = gps.select(_content_digest(gps, content).alias("digest"), "row_id", "upload_id").groupBy("digest").agg(
+    groups = gps.select(content_digest(gps, content).alias("digest"), "row_id", "upload_id").groupBy("digest").agg(
         F.min("row_id").alias("first_row_id"),
         F.count_distinct("row_id").alias("n_ids"),
         F.count(F.lit(1)).alias("n_rows"),

@@ -56,3 +56,17 @@ def merge_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     sheets = ingest_workbooks(spark, base_dir).join(exported, key, "left_anti")
     rows = lambda source, df: df.select(F.lit(source).alias("source"), *SESSION_COLUMNS)
     return rows("device", load_sessions(gps)).unionByName(rows("workbook", sheets))
+
+
+def newest_workbooks(sessions: DataFrame, uploads: DataFrame) -> DataFrame:
+    """``sessions`` without the rows that a later workbook of the squad corrects.
+
+    For each squad, day and shift only the rows of the workbook that arrived
+    last stay (on a tie, of the greater ``upload_id``). Rows without a squad
+    come from unknown files; they all stay and correct nothing.
+    """
+    session = ["squad", "session_day", "shift_norm"]
+    sources = sessions.where("squad IS NOT NULL").select(*session, "upload_id").distinct()
+    arrived = sources.join(uploads.select("upload_id", "uploaded_at"), "upload_id")
+    newest = arrived.groupBy(*session).agg(F.max(F.struct("uploaded_at", "upload_id"))["upload_id"].alias("newest"))
+    return sessions.join(newest, session, "left").where("squad IS NULL OR upload_id = newest").select(*sessions.columns)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.config import METRICS
@@ -84,6 +84,15 @@ def unique_rows(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return rows.select(*cols).distinct()
 
 
+def content_digest(rows: DataFrame, content: Sequence[str]) -> Column:
+    """128 bits over the content columns; -0.0 counts as 0, every NaN is the same, and NULL differs from any value."""
+    doubles = {f.name for f in rows.schema.fields if f.dataType.typeName() == "double"}
+    values = [F.col(c) + F.lit(0.0) if c in doubles else F.col(c) for c in content]
+    # Hashes skip NULLs, so which columns are NULL is hashed as well.
+    missing = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in content])
+    return F.struct(F.xxhash64(missing, *values).alias("a"), F.xxhash64(*reversed(values), missing).alias("b"))
+
+
 def write_sessions(sessions: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the session table as parquet partitioned by season."""
     sessions.write.mode(mode).partitionBy("season").parquet(path)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from loadlens.plans import dashboard, landing, quality, refresh, risk, session, workbooks
+from loadlens.plans import dashboard, landing, people, quality, refresh, risk, session, workbooks
 from loadlens.plans.oracles import oracle_queries
 from tests.oracle_check import check_job
 
 JOBS = {}
-for module in (landing, risk, session, workbooks, quality, dashboard, refresh):
+for module in (landing, risk, session, workbooks, quality, dashboard, refresh, people):
     for name in dir(module):
         fn = getattr(module, name)
         if callable(fn) and not name.startswith("_"):
