@@ -9,6 +9,7 @@ vest, a common shift spelling) costs one row per partition in the shuffle.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -175,10 +176,15 @@ def approx_weekly_load_quantiles(spark: SparkSession, base_dir: str, accuracy: i
 
 
 def approx_active_athletes(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Rows and approximate distinct athletes per squad and week."""
+    """Rows and approximate distinct athletes per squad and week.
+
+    ``rsd`` is the greatest relative standard deviation of ``n_athletes``. A sketch grows with
+    the athletes it has seen, so that many squads and weeks with few athletes each take little memory.
+    """
+    size = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
     cols = ("row_id", "athlete", "squad", "session_day")
     sess = unique_rows(dated_rows(read_table(spark, base_dir, "gps_rows")), cols).filter(F.col("athlete").isNotNull())
     return sess.groupBy("squad", week_start(F.col("session_day")).alias("week_start")).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("athlete", rsd).alias("n_athletes"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("athlete", size)).alias("n_athletes"),
     )

@@ -64,3 +64,9 @@ def test_active_athletes_within_five_percent(spark, folder):
         got = approx[(r["squad"], r["week_start"])]
         assert got["n_rows"] == r["n_rows"]
         assert abs(got["n_athletes"] - r["n_athletes"]) <= round(0.05 * r["n_athletes"])
+
+
+def test_active_athletes_keep_small_sketches(spark, sf001):
+    """A fixed 13 kB for every squad and week would fill a task's memory when there are many."""
+    plan = quality.approx_active_athletes(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
