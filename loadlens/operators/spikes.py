@@ -24,7 +24,8 @@ def positive_medians(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     The middle two values are averaged if their number is even. Values are
     first counted in narrow cells; only those in the cells that hold the
     middle are then counted one by one. So no task holds a group, and a
-    group's size changes nothing but its counts.
+    group's size changes nothing but its counts. The middle cells, two per
+    group at most, are sent to all tasks, so that other values aren't shuffled.
     """
     cell = F.floor(F.ln("value") * CELLS_PER_LOG)
     positive = values.filter(F.col("value") > 0).select(*keys, "value", cell.alias("cell"))
@@ -37,13 +38,16 @@ def positive_medians(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     middle = cells.filter((F.col("last") >= low) & (F.col("last") - F.col("n") < high))
     middle = middle.select(*keys, "cell", "total", (F.col("last") - F.col("n")).alias("before"))
 
-    inside = positive.groupBy(*keys, "cell", "value").agg(F.count(F.lit(1)).alias("n"))
-    inside = _matched(inside, middle, [*keys, "cell"])
+    inside = _matched(positive, F.broadcast(middle), [*keys, "cell"])
+    inside = inside.groupBy(*keys, "cell", "value", "total", "before").agg(F.count(F.lit(1)).alias("n"))
     ranked = inside.withColumn("last", F.min("before").over(group) + upto("value"))
     at = lambda rank: F.min(F.when(F.col("last") >= rank, F.col("value")))
     return ranked.groupBy(*keys).agg(((at(low) + at(high)) / 2).alias("typical"))
 
 
 def far_above(loads: DataFrame, typical: DataFrame, keys: Sequence[str], factor: float) -> DataFrame:
-    """Rows of ``loads`` whose ``value`` exceeds ``factor`` times the ``typical`` one of their group."""
-    return _matched(loads, typical, keys).filter(F.col("value") > factor * F.col("typical"))
+    """Rows of ``loads`` whose ``value`` exceeds ``factor`` times the ``typical`` one of their group.
+
+    ``typical`` has one row per group and is sent to all tasks; ``loads`` stay where they are.
+    """
+    return _matched(loads, F.broadcast(typical), keys).filter(F.col("value") > factor * F.col("typical"))

@@ -9,7 +9,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from loadlens.operators.spikes import positive_medians
+from loadlens.operators.spikes import far_above, positive_medians
 from loadlens.plans import landing, people
 from tests.conftest import data_root
 from tests.helpers import GPS_SCHEMA, gps_row, write_tables
@@ -65,3 +65,16 @@ def test_later_workbook_drops_athletes_it_does_not_list(spark, scratch_dir):
         uploads=(uploads, "upload_id long, squad string, date_system string, uploaded_at string"),
     )
     assert sorted(r["row_id"] for r in landing.corrected_workbook_sessions(spark, base).collect()) == [3, 4, 5, 6]
+
+
+def test_median_and_spikes_do_not_shuffle_every_value(spark):
+    """Only the session rows may be shuffled whole; medians are sent to them."""
+    loads = spark.range(1000).selectExpr("id AS row_id", "string(id % 3) AS drill", "double(id) AS value")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = far_above(loads, positive_medians(loads, ["drill"]), ["drill"], 1.5)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 2
+        assert found.count() == sum(k > 1.5 * statistics.median(range(k % 3 or 3, 1000, 3)) for k in range(1000))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
