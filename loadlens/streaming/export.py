@@ -50,14 +50,9 @@ MONITOR_SCHEMA = T.StructType(
 )
 
 
-def read_feed(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_batch: int = 8) -> DataFrame:
+def read_feed(spark: SparkSession, landing_dir: str, schema: T.StructType) -> DataFrame:
     """Stream of export rows from files landing in ``landing_dir`` or in folders below it."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-    )
+    return storage.landed_files(spark, landing_dir, schema)
 
 
 def unique_sessions(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
