@@ -84,7 +84,7 @@ def start_cells_job(
             os.path.join(job_dir, INGESTED, part)
         )
 
-    stream = spark.readStream.schema(cells_schema).option("maxFilesPerTrigger", 8).option("recursiveFileLookup", "true").parquet(cells_landing)
+    stream = storage.landed_files(spark, cells_landing, cells_schema)
     writer = stream.writeStream.option("checkpointLocation", os.path.join(job_dir, "cells_checkpoint")).foreachBatch(handle)
     return (writer.trigger(availableNow=True) if once else writer).start()
 
@@ -109,7 +109,7 @@ def start_uploads_job(
         uploads = _known_uploads(spark, job_dir, uploads_schema)
         _typed_with_flag(waiting, uploads).write.mode("overwrite").parquet(os.path.join(job_dir, RETYPED, part))
 
-    stream = spark.readStream.schema(uploads_schema).option("maxFilesPerTrigger", 8).option("recursiveFileLookup", "true").parquet(uploads_landing)
+    stream = storage.landed_files(spark, uploads_landing, uploads_schema)
     writer = stream.writeStream.option("checkpointLocation", os.path.join(job_dir, "uploads_checkpoint")).foreachBatch(handle)
     return (writer.trigger(availableNow=True) if once else writer).start()
 
