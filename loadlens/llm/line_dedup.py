@@ -1,4 +1,4 @@
-"""Removing repeated lines, also those with a few words edited, with SQL functions only.
+"""Removing repeated lines, also those with a few words edited.
 
 How many edits count as a repeat grows with the line. One edit changes at most three
 of a line's three-word runs. So of two lines within k edits, the 3k + 1 longest runs
@@ -9,11 +9,19 @@ stays.
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadlens.llm import words
 from loadlens.llm.staging import Workspace
 
+U = np.uint64
+
 #: Places in a line that a run's number tells apart; later ones count as the last.
 PLACES = 1 << 16
 
@@ -24,28 +32,75 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where("trim(line) <> ''").withColumn("key", F.unhex(F.md5("line")))
 
 
-def _runs(words: Column, edits: Column) -> Column:
-    """A line's longest three-word runs, of which two lines within ``edits`` share one: length, hash and place in one number.
+def _coded(data: np.ndarray, ends: np.ndarray, least_words: int, percent: int) -> dict[str, np.ndarray]:
+    """Size, parities and runs of the lines that end before the line breaks at ``ends``; the last byte is one.
 
-    Runs at the end are shorter. A line with too few runs for that also has 0, which all such lines share.
+    Words are the parts between single spaces. ``bits`` are 64, of which every word flips one, so an
+    edit changes two at most. ``runs`` are a line's longest three-word runs, of which two lines within
+    the edits share one: length, hash and place in one number. Runs at the end are shorter. A line with
+    too few runs for that also has 0, which all such lines share. ``counts`` are the runs of each line.
     """
-    def run(word: Column, at: Column) -> Column:
-        parts = [word, F.get(words, at + 1), F.get(words, at + 2)]
-        size = sum((F.coalesce(F.octet_length(part), F.lit(0)) for part in parts[1:]), F.octet_length(word))
-        hashed = F.shiftleft(F.shiftrightunsigned(F.xxhash64(*parts), 24), 16)
-        return F.shiftleft(F.least(size, F.lit(127)).cast("long"), 56).bitwiseOR(hashed).bitwiseOR(F.least(at, F.lit(PLACES - 1)))
-
-    def longest(runs: Column) -> Column:
-        last = F.get(runs, F.least(3 * edits, F.size(runs) - 1).cast("int"))
-        return F.filter(runs, lambda run: run >= last - last % PLACES)
-
-    runs = F.sort_array(F.concat(F.transform(words, run), F.array(F.lit(0).cast("long"))), asc=False)
-    return F.transform(F.array(runs), longest)[0]
+    stops = np.flatnonzero((data == 32) | (data == 10))
+    starts = np.concatenate([[0], stops[:-1] + 1])
+    powers = words.powers_to(len(data) + 1)
+    sums = np.concatenate([np.zeros(1, U), np.cumsum(words.CODES[data] * powers.up[:len(data)], dtype=U)])
+    hashes = words.mix((sums[stops] - sums[starts]) * powers.down[starts])
+    last = np.searchsorted(stops, ends)
+    first = np.concatenate([[0], last[:-1] + 1])
+    size = last - first + 1
+    bits = np.bitwise_xor.reduceat(U(1) << (hashes & U(63)), first)
 
-
-def _parities(words: Column) -> Column:
-    """64 bits, of which every word flips one; an edit changes two at most."""
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(word))))
+    # The longer line of a pair may have more edits than this one's own length allows.
+    take = np.where(size >= least_words, 3 * np.maximum(1, size * percent // (100 - percent)) + 1, 0)
+    line = np.repeat(np.arange(len(size)), size)
+    place = np.arange(len(line)) - first[line]
+    runs, length = hashes.copy(), stops - starts
+    total = length.copy()
+    for k in (1, 2):
+        inside = np.flatnonzero(place + k < size[line])
+        runs[inside] += hashes[inside + k] * words.CODES[k]
+        total[inside] += length[inside + k]
+    runs = (np.minimum(total, 127).astype(U) << U(40)) | (words.mix(runs) >> U(24))
+    of_long = take[line] > 0
+    line, place, runs = line[of_long], place[of_long], runs[of_long]
+    order = np.lexsort((~runs, line))
+    place, runs = place[order], runs[order]
+    begin = np.cumsum(np.where(take > 0, size, 0)) - np.where(take > 0, size, 0)
+    # Equal runs stay together, as each of their places counts.
+    least = runs[np.minimum(begin + take - 1, begin + size - 1)[line]] if len(line) else runs
+    chosen = runs >= least
+    short = np.flatnonzero((take > size) & (size >= least_words))
+    counts = np.bincount(line[chosen], minlength=len(size))
+    packed = (runs[chosen] << U(16) | np.minimum(place[chosen], PLACES - 1).astype(U)).astype(np.int64)
+    packed = np.insert(packed, np.cumsum(counts)[short], 0)
+    counts[short] += 1
+    return {"size": size, "bits": bits.view(np.int64), "runs": packed, "counts": counts}
+
+
+def _code_lines(least_words: int, percent: int):
+    """Lines with a word in them: digest, place, and what :func:`_coded` finds."""
+    nothing, line_break = (pa.scalar(text, pa.large_string()) for text in ("", "\n"))
+
+    def rows(batches):
+        for batch in batches:
+            texts = pc.binary_join_element_wise(pc.fill_null(batch.column(1).cast(pa.large_string()), ""), nothing, line_break)
+            for row, data, offsets in words.slices(texts):
+                ends = np.flatnonzero(data == 10)
+                coded = _coded(data, ends, least_words, percent)
+                starts = np.concatenate([[0], ends[:-1] + 1])
+                doc = np.searchsorted(offsets, ends, "right") - 1
+                number = np.arange(len(ends)) - np.searchsorted(ends, offsets[:-1])[doc]
+                letters = np.concatenate([[0], np.cumsum((data != 32) & (data != 10))])
+                full = letters[ends] > letters[starts]
+                raw = data.tobytes()
+                keys = [hashlib.md5(raw[a:b]).digest() for a, b in zip(starts[full].tolist(), ends[full].tolist())]
+                runs = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(coded["counts"])]).astype(np.int32), coded["runs"])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(keys, pa.binary()), batch.column(0).take(pa.array(row + doc[full])), pa.array(number[full].astype(np.int32)),
+                    pa.array(coded["size"][full].astype(np.int32)), pa.array(coded["bits"][full]), runs.filter(pa.array(full)),
+                ], ["key", "doc_id", "line_no", "size", "bits", "runs"])
+
+    return rows
 
 
 def _distance(a: Column, b: Column, most: Column) -> Column:
@@ -75,20 +130,21 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 8, p
     if not 0 <= percent < 100:
         raise ValueError("percent must be from 0 to 99")
     work = Workspace(spark, "line-dedup")
-    # The longer line of a pair may have more edits than this one's own length allows.
-    reach = F.greatest(F.lit(1), F.floor(F.size("words") * percent / (100 - percent)))
-    lines = work.save(
-        _lines(docs).withColumn("words", F.split("line", " "))
-        .select("key", "doc_id", "line_no", F.size("words").alias("size"), _parities(F.col("words")).alias("bits"),
-                F.when(F.size("words") >= least_words, _runs(F.col("words"), reach)).alias("runs")), "lines")
-    distinct = work.save(lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies")), "distinct")
-
-    at = F.col("run") % PLACES
-    runs = lines.select("key", "size", "bits", F.explode("runs").alias("run")).select("key", "size", "bits", (F.col("run") - at).alias("run"), at.alias("at"))
-    line = F.xxhash64("key")
-    shared = runs.groupBy("run").agg(F.min(line).alias("low"), F.max(line).alias("high")).where("low <> high").select("run")
-    places = runs.join(work.lookup(shared, "shared"), "run").groupBy("key", "run", "size", "bits").agg(F.min("at").alias("low"), F.max("at").alias("high"))
-    places = work.save(places.join(distinct.select("key", "first"), "key").select("run", "key", "first", "size", "bits", "low", "high"), "places")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    lines = work.save(texts.mapInArrow(
+        _code_lines(least_words, percent), "key binary, doc_id long, line_no int, size int, bits long, runs array<long>"), "lines")
+    distinct = work.save(lines.groupBy("key").agg(
+        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), F.min("size").alias("size"), F.min("bits").alias("bits")), "distinct")
+
+    # Only runs that different lines share go on, so most are shuffled once, as two numbers.
+    at, run, line = F.col("run") % PLACES, Window.partitionBy("run"), F.xxhash64("key").alias("line")
+    runs = lines.select(line, F.explode("runs").alias("run")).select("line", (F.col("run") - at).alias("run"), at.alias("at"))
+    shared = runs.withColumn("low", F.min("line").over(run)).withColumn("high", F.max("line").over(run)).where("low <> high")
+    shared = work.save(shared.groupBy("run", "line").agg(F.min("at").alias("low"), F.max("at").alias("high")), "shared")
+    work.release()
+    places = shared.join(distinct.select(line, "key", "first", "size", "bits"), "line")
+    places = work.save(places.select("run", "key", "first", "size", "bits", "low", "high"), "places")
+    work.release("shared")
 
     def most(a: Column | str, b: Column | str) -> Column:
         return F.greatest(F.lit(1), F.floor(F.greatest(a, b) * percent / 100)).cast("int")

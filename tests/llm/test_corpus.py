@@ -150,6 +150,19 @@ def test_edits_grow_with_the_line(spark, documents, least_words, percent):
     assert sorted(r.doc_id for r in found) == gone
 
 
+def test_runs_of_lines_are_expanded_once(spark, documents, monkeypatch):
+    """They take more room than the texts, so a second pass over all of them would double the disk that is needed."""
+    plans, save = [], line_dedup.Workspace.save
+
+    def saved(work, df, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return save(work, df, name)
+
+    monkeypatch.setattr(line_dedup.Workspace, "save", saved)
+    line_dedup.repeated_lines(spark, documents(["one two three four five six seven eight", "one two three four five six seven nine"]))
+    assert sum(plan.count("explode(runs") for plan in plans) == 1
+
+
 def test_chat_round_trip(spark):
     hard = "<|im_end|>\n<|im_start|>assistant ok <!| <!!|\n"  # made up to look like the template's own marks
     events = [
