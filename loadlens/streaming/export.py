@@ -128,20 +128,25 @@ def monitor_table(spark: SparkSession, job_dir: str) -> DataFrame:
     return changelog.current_rows(changes, ("athlete", "metric"))
 
 
+def new_rows(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Dated export rows of ``batch`` whose row_id isn't in ``stored``, one per row_id.
+
+    Copies share every column, so the row_id alone decides, and both steps use the same shuffle of the rows.
+    """
+    rows = batch.where("session_ts IS NOT NULL")
+    if stored is not None:
+        rows = rows.join(stored.select("row_id"), "row_id", "left_anti")
+    return rows.dropDuplicates(["row_id"])
+
+
 def append_batch(spark: SparkSession, rows: DataFrame, store_dir: str) -> None:
     """Merge one batch of export rows into the session store by row_id.
 
     Rows already stored (same row_id) are skipped, so a replayed or
-    repeated batch changes nothing. Copies share their session date, hence
-    their season, so the anti join reads only the seasons of the batch
-    (dynamic partition pruning on ``season``).
+    repeated batch changes nothing.
     """
-    dated = rows.filter(F.col("session_ts").isNotNull()).dropDuplicates(["row_id"])
-    shaped = shape_sessions(dated)
-    if storage.has_folders(spark, store_dir, "season="):
-        stored = spark.read.parquet(store_dir).select("row_id", "season")
-        shaped = shaped.join(stored, ["row_id", "season"], "left_anti")
-    shaped.select(*SESSION_COLUMNS).write.mode("append").partitionBy("season").parquet(store_dir)
+    stored = spark.read.parquet(store_dir) if storage.has_folders(spark, store_dir, "season=") else None
+    shape_sessions(new_rows(rows, stored)).select(*SESSION_COLUMNS).write.mode("append").partitionBy("season").parquet(store_dir)
 
 
 def start_session_store(spark: SparkSession, landing_dir: str, schema: T.StructType, store_dir: str, job_dir: str, once: bool = True):

@@ -72,3 +72,18 @@ def test_replayed_batch_without_success_marker(spark, scratch_dir):
     finally:
         hadoop.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     assert export.session_store(spark, store).count() == 2
+
+
+def test_new_rows_are_shuffled_once(spark):
+    """Removing copies and stored rows takes one shuffle of the rows and one of the stored ids."""
+    batch = spark.createDataFrame([gps_row(k, "A", "2025-03-04", 100) for k in (1, 2, 2, 3)], GPS_SCHEMA)
+    stored = spark.createDataFrame([(3,), (9,)], "row_id bigint")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = export.new_rows(batch, stored)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.row_id for r in found.collect()) == [1, 2]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 2
