@@ -20,7 +20,7 @@ from loadlens.config import METRICS, ComparisonParams
 from loadlens.operators import latest
 from loadlens.sources.sessions import shape_sessions
 from loadlens.streaming import storage
-from loadlens.streaming.export import read_feed
+from loadlens.streaming.export import new_rows, read_feed
 
 SERIES = ("squad", "athlete", "season", "metric")
 SUMMARY = "n bigint, mean double, squares double, low double, high double"
@@ -59,14 +59,15 @@ def merge_summaries(parts: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame
 def add_batch(spark: SparkSession, batch: DataFrame, batch_id: int, job_dir: str) -> None:
     """Summarise the rows of ``batch`` that no earlier batch has counted."""
     part = f"batch_id={batch_id}"
-    ids, own = os.path.join(job_dir, "ids"), os.path.join(job_dir, "ids", part)
-    rows = shape_sessions(batch.where("session_ts IS NOT NULL").dropDuplicates(["row_id"]))
+    ids, counted = os.path.join(job_dir, "ids"), None
     if storage.has_folders(spark, ids, "batch_id="):
         # A replayed batch finds its own earlier attempt here, which doesn't count.
-        counted = spark.read.schema("row_id bigint, batch_id int, season int").parquet(ids).where(F.col("batch_id") < batch_id)
-        rows = rows.join(counted.select("row_id", "season"), ["row_id", "season"], "left_anti")
+        counted = spark.read.schema("row_id bigint, batch_id int").parquet(ids).where(F.col("batch_id") < batch_id)
+    rows = shape_sessions(new_rows(batch, counted))
     summaries(rows).write.mode("overwrite").parquet(os.path.join(job_dir, "summaries", part))
-    rows.select("row_id", "season").write.mode("overwrite").partitionBy("season").parquet(own)
+    # Ids may be stored more than once, so they are written as they come, without looking for new rows again.
+    seen = shape_sessions(batch.where("session_ts IS NOT NULL")).select("row_id", "season")
+    seen.write.mode("overwrite").partitionBy("season").parquet(os.path.join(ids, part))
 
 
 def start_baseline(spark: SparkSession, landing_dir: str, schema: T.StructType, job_dir: str, once: bool = True):

@@ -77,6 +77,16 @@ def test_baseline_from_batches(spark, scratch_dir, seed):
     assert ours["S", "Constant", "distance_total"] == (7, 0.1, 0.0)
 
 
+def test_batch_ids_are_stored_without_a_shuffle(spark, scratch_dir):
+    """They are stored as they come, copies and known ids too, and each still counts once."""
+    for k, ids in enumerate([[1, 2, 2], [2, 3]]):
+        baseline.add_batch(spark, export(spark, [(i, "Ana", "2024-05-01", 10.0, "2024-05-02") for i in ids]), k, scratch_dir)
+    stored = spark.read.parquet(os.path.join(scratch_dir, "ids"))
+    assert sorted((r.batch_id, r.row_id) for r in stored.collect()) == [(0, 1), (0, 2), (0, 2), (1, 2), (1, 3)]
+    counted = baseline.merge_summaries(baseline.stored_summaries(spark, scratch_dir)).where("metric = 'distance_total'")
+    assert [r.n for r in counted.collect()] == [3]
+
+
 def test_refreshing_twice_changes_nothing(spark, scratch_dir):
     rows = load_sessions(export(spark, [
         (1, "Ana", "2023-05-01", 10.0, "2023-05-02"), (2, "Ana", "2024-05-01", 20.0, "2024-05-02"),
