@@ -21,15 +21,19 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group that shares 80 % of its 5-word shingles."""
-    groups = shingle_join.similar_documents(spark, docs)
+    work = Workspace(spark, "shingle-join")
+    groups = shingle_join.similar_documents(spark, docs, work=work)
     copies = Workspace(spark, "copies").lookup(groups.where("component_id <> doc_id").select("doc_id"), "doc_ids")
+    work.close()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no 10-word passage of a benchmark item."""
-    found = phrase_index.find_phrases(spark, docs, read_table(spark, sf_dir, "benchmark"))
+    work = Workspace(spark, "phrase-index")
+    found = phrase_index.find_phrases(spark, docs, read_table(spark, sf_dir, "benchmark"), work=work)
     leaks = Workspace(spark, "leaks").lookup(found.where(F.size("matches") > 0).select("doc_id"), "doc_ids")
+    work.close()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
 

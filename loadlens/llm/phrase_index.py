@@ -143,18 +143,19 @@ def _matches(wanted: Phrases, slop: int):
     return rows
 
 
-def find_phrases(spark: SparkSession, docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, pass_bytes: int = PASS_BYTES) -> DataFrame:
+def find_phrases(spark: SparkSession, docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0, pass_bytes: int = PASS_BYTES, work: Workspace | None = None) -> DataFrame:
     """``doc_id, n_words, matches`` for every row of ``docs``: where runs of ``window`` words of ``items`` occur in it.
 
     ``items`` has ``item_id`` and ``text``. An item of fewer words is one phrase; one without
     words, a NULL text or a NULL ``item_id`` matches nothing. A match is an item, the first
     matching word and the number of words, overlapping matches merged. With ``slop``,
     words may stand that far from their place beside the rarest one: a proximity search. Texts
-    without words have no matches. Rows that repeat a ``doc_id`` each give a row.
+    without words have no matches. Rows that repeat a ``doc_id`` each give a row. The index is
+    in ``work``, which a caller may close after using the result.
     """
     if slop < 0 or window < 1 or window + slop >= GAP // 2:
         raise ValueError(f"window and slop must be below {GAP // 2} together")
-    work = Workspace(spark, "phrase-index")
+    work = work or Workspace(spark, "phrase-index")
     index = work.save(build_index(docs).withColumn("segment", F.monotonically_increasing_id()), "segments")
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
     passes = max(1, -(-(items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // pass_bytes))

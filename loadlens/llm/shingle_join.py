@@ -260,14 +260,15 @@ def _tiles(shared: DataFrame, params: JoinParams) -> DataFrame:
     return small.union(cut.select("gram", "doc_id", "size", "component", "tile.*"))
 
 
-def similar_documents(spark: SparkSession, docs: DataFrame, params: JoinParams = JoinParams()) -> DataFrame:
+def similar_documents(spark: SparkSession, docs: DataFrame, params: JoinParams = JoinParams(), work: Workspace | None = None) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``, other columns ignored).
 
     ``component_id`` is the smallest ``doc_id`` reachable by similar pairs, the document itself
     included. A NULL text or one without words has no n-grams and is linked with nothing. Rows
-    that repeat a ``doc_id`` each give a row; a NULL ``doc_id`` is never linked.
+    that repeat a ``doc_id`` each give a row; a NULL ``doc_id`` is never linked. The result is
+    read from tables in ``work``, which a caller may close after using it.
     """
-    work = Workspace(spark, "shingle-join")
+    work = work or Workspace(spark, "shingle-join")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     keys, counts = _common(docs, params)
     sets = work.save(docs.mapInArrow(

@@ -20,6 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: By default Parquet looks at the size of a page or row group only after 100 rows. A row may hold a
+#: megabyte, and a page is compressed as a whole in memory outside the heap, so this looks after each few.
+LARGE_VALUES = {"parquet.page.size.row.check.min": "2", "parquet.block.size.row.check.min": "2"}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``; a temporary one only where driver and executors are one process."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -65,7 +70,7 @@ class Workspace:
     def save(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and return the written table."""
         path = self.folder(name)
-        df.write.parquet(path)
+        df.write.options(**LARGE_VALUES).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def lookup(self, df: DataFrame, name: str, rows: int = 1_000_000) -> DataFrame:
@@ -73,12 +78,18 @@ class Workspace:
         saved = self.save(df, name)
         return F.broadcast(saved) if saved.count() <= rows else saved
 
-    def drop(self, name: str) -> None:
-        """Delete a table or folder that this run wrote and no longer needs."""
+    def _delete(self, path: str) -> None:
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.folder(name))
+        path = jvm.org.apache.hadoop.fs.Path(path)
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
+    def drop(self, name: str) -> None:
+        """Delete a table or folder that this run wrote and no longer needs."""
+        self._delete(self.folder(name))
+
+    def close(self) -> None:
+        """Delete all that this run wrote, when nothing reads it any more."""
+        self._delete(self.path)
 
     def release(self, *names: str) -> None:
         """Free the disk of finished steps: the tables ``names``, which this run wrote, and shuffle files.

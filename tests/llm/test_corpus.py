@@ -6,13 +6,16 @@ import hashlib
 import itertools
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loadlens.llm import chat_log, language, line_dedup, mixture, phrase_index, quality, shingle_join, token_store, vector_forest, web_archive
-from loadlens.llm.staging import Workspace
+from loadlens.llm.staging import Workspace, shared_root
 
 ODD = [None, "", " \n\t", "one", "two words", "two words", "ÉTÉ, été! 中文", "x" * 3000, "a\x00b <|endoftext|> c"]
 
@@ -314,3 +317,27 @@ def test_tokenizers_that_join_across_spaces(tokenizers):
     path = f"{tokenizers}/byte_bpe_50k.json"
     known, tokenizer, text = token_store.ChunkIds(path), Tokenizer.from_file(path), "Two words,  and\n more"
     assert np.frombuffer(known.encode(text.encode()), known.kind).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_large_values_are_written_in_small_parts(spark):
+    spark.conf.set("parquet.block.size", 1 << 20)
+    try:
+        rows = spark.range(0, 20, 1, 1).select("id", F.expr("randstr(500000, 1)").alias("value"))
+        work = Workspace(spark, "large-values")
+        work.save(rows, "rows")
+    finally:
+        spark.conf.unset("parquet.block.size")
+    (file,) = Path(work.folder("rows").removeprefix("file://")).glob("*.parquet")
+    assert pq.ParquetFile(file).num_row_groups > 3
+
+
+def test_pipeline_stages_leave_only_ids(spark, documents, tmp_path):
+    # Made-up texts, one of them a copy and one with a benchmark passage.
+    passage = " ".join(f"word{k}" for k in range(12))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = documents(["one two three four five six", "one two three four five six", f"before {passage} after", None])
+    root = Path(shared_root(spark).removeprefix("file://"))
+    before = set(root.iterdir())
+    kept = corpus_pipeline.without_benchmarks(spark, corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path)), str(tmp_path))
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 3]
+    assert {p.name.split("-")[0] for p in set(root.iterdir()) - before} == {"copies", "leaks"}
