@@ -1,10 +1,11 @@
 """Removing repeated lines, also those with a few words edited.
 
-How many edits count as a repeat grows with the line. One edit changes at most three
-of a line's three-word runs. So of two lines within k edits, the 3k + 1 longest runs
-of each, which are mostly rare, have one in common, wherever it stands. Lines are
-joined on these runs, the edit distance of whole lines decides, and the earliest line
-stays.
+How many edits count as a repeat grows with the line. One edit changes at most two
+of a line's two-word runs. So of two lines within k edits, the first 2k + 1 runs of
+each, in any order that all lines share, have one in common, wherever it stands. The
+order puts runs that are common in a sample of the documents last, and longer ones
+first, so these runs are mostly rare. Lines are joined on them, the edit distance of
+whole lines decides, and the earliest line stays.
 """
 
 from __future__ import annotations
@@ -24,6 +25,12 @@ U = np.uint64
 
 #: Places in a line that a run's number tells apart; later ones count as the last.
 PLACES = 1 << 16
+#: Entries of the table that tells how common a run is, by the last bits of its hash.
+RANKS = 1 << 22
+#: Ranks below this are for common runs, the others for the length of all other runs.
+COMMON = 32
+#: About so many documents are read to find common runs. Fewer make the job slower, not less exact.
+SAMPLED_ROWS = 8_000
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -32,35 +39,48 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where("trim(line) <> ''").withColumn("key", F.unhex(F.md5("line")))
 
 
-def _coded(data: np.ndarray, ends: np.ndarray, least_words: int, percent: int) -> dict[str, np.ndarray]:
-    """Size, parities and runs of the lines that end before the line breaks at ``ends``; the last byte is one.
+def _runs(hashes: np.ndarray, length: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """40-bit hashes and letters of the two-word runs from each word on; the ``last`` word of a line is one alone."""
+    runs, total = hashes.copy(), length.copy()
+    inside = np.ones(len(hashes), bool)
+    inside[last] = False
+    inside = np.flatnonzero(inside)
+    runs[inside] += hashes[inside + 1] * words.CODES[1]
+    total[inside] += length[inside + 1]
+    return words.mix(runs) >> U(24), total
 
-    Words are the parts between single spaces. ``bits`` are 64, of which every word flips one, so an
-    edit changes two at most. ``runs`` are a line's longest three-word runs, of which two lines within
-    the edits share one: length, hash and place in one number. Runs at the end are shorter. A line with
-    too few runs for that also has 0, which all such lines share. ``counts`` are the runs of each line.
-    """
+
+def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, lengths and ends of the parts between single spaces or line breaks; the last byte is a line break."""
     stops = np.flatnonzero((data == 32) | (data == 10))
     starts = np.concatenate([[0], stops[:-1] + 1])
     powers = words.powers_to(len(data) + 1)
     sums = np.concatenate([np.zeros(1, U), np.cumsum(words.CODES[data] * powers.up[:len(data)], dtype=U)])
-    hashes = words.mix((sums[stops] - sums[starts]) * powers.down[starts])
+    return words.mix((sums[stops] - sums[starts]) * powers.down[starts]), stops - starts, stops
+
+
+def _coded(data: np.ndarray, ends: np.ndarray, least_words: int, percent: int, ranks: np.ndarray) -> dict[str, np.ndarray]:
+    """Size, parities and runs of the lines that end before the line breaks at ``ends``; the last byte is one.
+
+    Words are the parts between single spaces. ``bits`` and ``more`` are 128 bits, of which every word flips one,
+    so an edit changes two at most. ``runs`` are a line's first two-word runs by rank, of which two lines within
+    the edits share one: rank, hash and place in one number. The run at the end is one word. A line with
+    too few runs for that also has 0, which all such lines share. ``counts`` are the runs of each line.
+    """
+    hashes, length, stops = _words(data)
     last = np.searchsorted(stops, ends)
     first = np.concatenate([[0], last[:-1] + 1])
     size = last - first + 1
-    bits = np.bitwise_xor.reduceat(U(1) << (hashes & U(63)), first)
+    flip, half = U(1) << (hashes & U(63)), hashes >> U(6) & U(1)
+    bits, more = (np.bitwise_xor.reduceat(flip * (half == k), first) for k in (0, 1))
 
     # The longer line of a pair may have more edits than this one's own length allows.
-    take = np.where(size >= least_words, 3 * np.maximum(1, size * percent // (100 - percent)) + 1, 0)
+    take = np.where(size >= least_words, 2 * np.maximum(1, size * percent // (100 - percent)) + 1, 0)
     line = np.repeat(np.arange(len(size)), size)
     place = np.arange(len(line)) - first[line]
-    runs, length = hashes.copy(), stops - starts
-    total = length.copy()
-    for k in (1, 2):
-        inside = np.flatnonzero(place + k < size[line])
-        runs[inside] += hashes[inside + k] * words.CODES[k]
-        total[inside] += length[inside + k]
-    runs = (np.minimum(total, 127).astype(U) << U(40)) | (words.mix(runs) >> U(24))
+    runs, total = _runs(hashes, length, last)
+    common = ranks[runs & U(RANKS - 1)]
+    runs |= np.where(common > 0, common, np.minimum(COMMON + total, 127)).astype(U) << U(40)
     of_long = take[line] > 0
     line, place, runs = line[of_long], place[of_long], runs[of_long]
     order = np.lexsort((~runs, line))
@@ -74,19 +94,45 @@ def _coded(data: np.ndarray, ends: np.ndarray, least_words: int, percent: int) -
     packed = (runs[chosen] << U(16) | np.minimum(place[chosen], PLACES - 1).astype(U)).astype(np.int64)
     packed = np.insert(packed, np.cumsum(counts)[short], 0)
     counts[short] += 1
-    return {"size": size, "bits": bits.view(np.int64), "runs": packed, "counts": counts}
+    return {"size": size, "bits": bits.view(np.int64), "more": more.view(np.int64), "runs": packed, "counts": counts}
 
 
-def _code_lines(least_words: int, percent: int):
-    """Lines with a word in them: digest, place, and what :func:`_coded` finds."""
+def _broken(texts: pa.Array) -> pa.Array:
+    """``texts`` with a line break after each."""
     nothing, line_break = (pa.scalar(text, pa.large_string()) for text in ("", "\n"))
+    return pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_string()), ""), nothing, line_break)
+
+
+def _common_runs(docs: DataFrame) -> np.ndarray:
+    """For the last bits of a run's hash: 0, or a rank from 1, lower for runs that more of the sampled texts have."""
+    every = max(1, -(-docs.count() // SAMPLED_ROWS))
+
+    def counts(batches):
+        for batch in batches:
+            for _, data, offsets in words.slices(_broken(batch.column(0))):
+                hashes, length, stops = _words(data)
+                runs, _ = _runs(hashes, length, np.flatnonzero(data[stops] == 10))
+                text = np.searchsorted(offsets, stops, "right").astype(U)
+                # One count for each text, however often it has a run.
+                slots, texts = np.unique(np.unique((runs & U(RANKS - 1)) | text << U(40)) & U(RANKS - 1), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(texts)], ["slot", "texts"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text")
+    seen = sample.mapInArrow(counts, "slot int, texts long").groupBy("slot").agg(F.sum("texts").alias("texts"))
+    top = seen.where("texts >= 4").orderBy(F.desc("texts"), "slot").limit(200_000).toPandas()
+    ranks = np.zeros(RANKS, np.uint8)
+    ranks[top["slot"]] = np.maximum(1, COMMON - 2 * np.log2(top["texts"].to_numpy(float))).astype(np.uint8)
+    return ranks
+
+
+def _code_lines(least_words: int, percent: int, ranks: np.ndarray):
+    """Lines with a word in them: digest, place, and what :func:`_coded` finds."""
 
     def rows(batches):
         for batch in batches:
-            texts = pc.binary_join_element_wise(pc.fill_null(batch.column(1).cast(pa.large_string()), ""), nothing, line_break)
-            for row, data, offsets in words.slices(texts):
+            for row, data, offsets in words.slices(_broken(batch.column(1))):
                 ends = np.flatnonzero(data == 10)
-                coded = _coded(data, ends, least_words, percent)
+                coded = _coded(data, ends, least_words, percent, ranks)
                 starts = np.concatenate([[0], ends[:-1] + 1])
                 doc = np.searchsorted(offsets, ends, "right") - 1
                 number = np.arange(len(ends)) - np.searchsorted(ends, offsets[:-1])[doc]
@@ -97,8 +143,8 @@ def _code_lines(least_words: int, percent: int):
                 runs = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(coded["counts"])]).astype(np.int32), coded["runs"])
                 yield pa.RecordBatch.from_arrays([
                     pa.array(keys, pa.binary()), batch.column(0).take(pa.array(row + doc[full])), pa.array(number[full].astype(np.int32)),
-                    pa.array(coded["size"][full].astype(np.int32)), pa.array(coded["bits"][full]), runs.filter(pa.array(full)),
-                ], ["key", "doc_id", "line_no", "size", "bits", "runs"])
+                    pa.array(coded["size"][full].astype(np.int32)), pa.array(coded["bits"][full]), pa.array(coded["more"][full]), runs.filter(pa.array(full)),
+                ], ["key", "doc_id", "line_no", "size", "bits", "more", "runs"])
 
     return rows
 
@@ -132,9 +178,9 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 8, p
     work = Workspace(spark, "line-dedup")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = work.save(texts.mapInArrow(
-        _code_lines(least_words, percent), "key binary, doc_id long, line_no int, size int, bits long, runs array<long>"), "lines")
+        _code_lines(least_words, percent, _common_runs(texts)), "key binary, doc_id long, line_no int, size int, bits long, more long, runs array<long>"), "lines")
     distinct = work.save(lines.groupBy("key").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), F.min("size").alias("size"), F.min("bits").alias("bits")), "distinct")
+        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), *[F.min(c).alias(c) for c in ("size", "bits", "more")]), "distinct")
 
     # Only runs that different lines share go on, so most are shuffled once, as two numbers.
     at, run, line = F.col("run") % PLACES, Window.partitionBy("run"), F.xxhash64("key").alias("line")
@@ -142,8 +188,8 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 8, p
     shared = runs.withColumn("low", F.min("line").over(run)).withColumn("high", F.max("line").over(run)).where("low <> high")
     shared = work.save(shared.groupBy("run", "line").agg(F.min("at").alias("low"), F.max("at").alias("high")), "shared")
     work.release()
-    places = shared.join(distinct.select(line, "key", "first", "size", "bits"), "line")
-    places = work.save(places.select("run", "key", "first", "size", "bits", "low", "high"), "places")
+    places = shared.join(distinct.select(line, "key", "first", "size", "bits", "more"), "line")
+    places = work.save(places.select("run", "key", "first", "size", "bits", "more", "low", "high"), "places")
     work.release("shared")
 
     def most(a: Column | str, b: Column | str) -> Column:
@@ -154,15 +200,18 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 8, p
 
     # Edits move a run by as many places at most.
     edits = most("size", "other_size")
+    flipped = F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) + F.bit_count(F.col("more").bitwiseXOR(F.col("other_more")))
     alike = (
-        (F.abs(F.col("size") - F.col("other_size")) <= edits) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= 2 * edits)
+        (F.abs(F.col("size") - F.col("other_size")) <= edits) & (flipped <= 2 * edits)
         & (F.col("low") - F.col("other_high") <= edits) & (F.col("other_low") - F.col("high") <= edits)
     )
     others = partners(places)
     same_run = places["run"] == others["run"]
     places = work.save(places.join(others, same_run & (F.col("key") != F.col("other_key")) & alike, "left_semi"), "alike")
+    work.release("places")
     near = work.lookup(places.select("key", "first.*").distinct(), "near")
     texts = work.save(_lines(docs).join(near, ["key", "doc_id", "line_no"]).select("key", "line").dropDuplicates(["key"]), "texts")
+    work.release()
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         """The later lines of those ``pairs`` that are within the edits."""
@@ -172,8 +221,9 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, least_words: int = 8, p
 
     # Most copies are close to the earliest line with one of their runs; only the others are compared with all earlier ones.
     others, close = partners(places), (F.col("other_first") < F.col("first")) & alike
-    earliest = places.groupBy("run").agg(F.min(F.struct("first", "key", "size", "bits", "low", "high")).alias("e")).select("run", "e.*")
+    earliest = places.groupBy("run").agg(F.min(F.struct("first", "key", "size", "bits", "more", "low", "high")).alias("e")).select("run", "e.*")
     found = confirmed(places.join(work.lookup(partners(earliest), "earliest"), "run").where(close).select("key", "other_key"), "found")
+    work.release()
     rest = places.join(found, "key", "left_anti").join(others, "run").where(close).select("key", "other_key")
     found = found.union(confirmed(rest, "rest")).withColumn("near", F.lit(True))
     gone = distinct.join(found, "key", "left").where("near OR copies > 1").select("key", "first", F.coalesce("near", F.lit(False)).alias("near"))

@@ -166,6 +166,24 @@ def test_runs_of_lines_are_expanded_once(spark, documents, monkeypatch):
     assert sum(plan.count("explode(runs") for plan in plans) == 1
 
 
+def test_quoting_one_passage_does_not_pair_lines(spark, documents, monkeypatch):
+    """Pairing all lines that quote a passage would take time by the square of their number."""
+    shared, save = [], line_dedup.Workspace.save
+
+    def saved(work, df, name):
+        table = save(work, df, name)
+        if name == "shared":
+            shared.append(table.count())
+        return table
+
+    monkeypatch.setattr(line_dedup.Workspace, "save", saved)
+    draw = random.Random(5)
+    passage = " ".join(f"quotedpassage{k}" for k in range(8))
+    lines = [f"{sentence(draw, 10)} {passage} {' '.join(f'{k}x{i}' for i in range(12))}" for k in range(40)]
+    assert line_dedup.repeated_lines(spark, documents([*lines, lines[7] + " end"])).count() == 1
+    assert len(shared) == 1 and shared[0] < 40
+
+
 def test_chat_round_trip(spark):
     hard = "<|im_end|>\n<|im_start|>assistant ok <!| <!!|\n"  # made up to look like the template's own marks
     events = [
